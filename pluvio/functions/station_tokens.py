@@ -34,6 +34,11 @@ _LOW = r"[\x00-\x20]"
 MISSING_TOKEN = rf"^{_LOW}*---{_LOW}*\z"
 DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 INTEGER = r"^[+-]?[0-9]+\z"
+# A token holding # or * anywhere: group 1 is the token minus its last character.
+MARKED = r"^(?=[\s\S]*[#*])([\s\S]*)[\s\S]\z"
+# A decimal (or integer) number with optional surrounding code points up to U+0020.
+PADDED_DECIMAL = rf"^{_LOW}*([+-]?[0-9]+(?:\.[0-9]+)?){_LOW}*\z"
+PADDED_INTEGER = rf"^{_LOW}*([+-]?[0-9]+){_LOW}*\z"
 
 REASON_TOO_FEW = "too_few_tokens"
 REASON_BAD_RAIN = "bad_rain"
@@ -51,9 +56,7 @@ def is_missing(token: Column) -> Column:
 
 def clean_token(token: Column) -> Column:
     """Missing fill, then quality-marker strip, in that order."""
-    filled = F.when(is_missing(token), F.lit("0")).otherwise(token)
-    marked = filled.contains("#") | filled.contains("*")
-    return F.when(marked, F.left(filled, F.length(filled) - 1)).otherwise(filled)
+    return F.when(is_missing(token), F.lit("0")).otherwise(F.regexp_replace(token, MARKED, "$1"))
 
 
 def token(tokens: Column, index: int) -> Column:
@@ -88,14 +91,12 @@ def trim_low(text: Column) -> Column:
 
 def to_float(text: Column) -> Column:
     """32-bit float of a trimmed decimal token, else null."""
-    t = trim_low(text)
-    return F.when(t.rlike(DECIMAL), t.try_cast("float"))
+    return F.regexp_extract(text, PADDED_DECIMAL, 1).try_cast("float")
 
 
 def to_int(text: Column) -> Column:
     """Integer of a trimmed integer token, else null."""
-    t = trim_low(text)
-    return F.when(t.rlike(INTEGER), t.try_cast("int"))
+    return F.regexp_extract(text, PADDED_INTEGER, 1).try_cast("int")
 
 
 def text_field(cleaned: Column, name: str) -> Column:

@@ -30,19 +30,26 @@ ON_MALFORMED = ("drop", "fail")
 
 def parse_station_lines(lines: DataFrame, header_lines: int = HEADER_LINES) -> DataFrame:
     """Body lines of station files with ``city``, ``_raw`` and ``_clean`` tokens,
-    ``valid`` and ``reason``.  Input columns: ``file_path, byte_offset, value``."""
-    numbered = number_lines(lines.where(is_station_file(F.col("file_path"))))
-    body = numbered.where(F.col("line_no") > F.lit(header_lines))
-    tokens = body.select(
+    ``valid`` and ``reason``.  Input columns: ``file_path, byte_offset, value``.
+
+    Lines are tokenised before they are numbered: the parse is computed once
+    per line below the numbering window, so later filters on its results
+    cannot be inlined back into repeated copies of the parse, and column
+    pruning drops whatever a query does not need before the shuffle.
+    """
+    tokens = lines.where(is_station_file(F.col("file_path"))).select(
         "file_path",
-        "line_no",
+        "byte_offset",
         "value",
         station_of_file(F.col("file_path")).alias("city"),
         st.raw_tokens(F.col("value")).alias("_raw"),
-    ).withColumn("_clean", st.clean_tokens(F.col("_raw")))
-    return tokens.withColumn("valid", st.is_valid(F.col("_raw"), F.col("_clean"))).withColumn(
+    )
+    cleaned = tokens.withColumn("_clean", st.clean_tokens(F.col("_raw")))
+    judged = cleaned.withColumn("valid", st.is_valid(F.col("_raw"), F.col("_clean"))).withColumn(
         "reason", st.reject_reason(F.col("_raw"), F.col("_clean"))
     )
+    numbered = number_lines(judged)
+    return numbered.where(F.col("line_no") > F.lit(header_lines)).drop("byte_offset")
 
 
 def _checked(parsed: DataFrame, on_malformed: str) -> DataFrame:

@@ -15,14 +15,20 @@ alignment); only the summaries leave a task.
 from __future__ import annotations
 
 import math
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pluvio.session import work_root
 
+# Ship this module's task code with the job, so Python workers need not have
+# the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 DEFAULT_SUPPORT = 0.001
 DEFAULT_ERROR = 0.0001
 
