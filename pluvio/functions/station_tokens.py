@@ -64,23 +64,27 @@ def token(tokens: Column, index: int) -> Column:
     return F.get(tokens, index)
 
 
-def clean_tokens(tokens: Column) -> Column:
-    """The first seven cleaned tokens (later tokens are never used)."""
-    return F.array(*[clean_token(token(tokens, i)) for i in range(MIN_TOKENS)])
+def cleaned_name(field: str) -> str:
+    """Column name of a cleaned token."""
+    return f"_t_{field}"
 
 
-def is_valid(raw: Column, cleaned: Column) -> Column:
-    """At least seven tokens and a decimal rain token."""
-    return (F.size(raw) >= MIN_TOKENS) & F.coalesce(
-        token(cleaned, RAIN_INDEX).rlike(DECIMAL), F.lit(False)
-    )
+def cleaned_fields(raw: Column) -> list[Column]:
+    """The seven cleaned tokens as separate columns (``_t_yyyy`` ... ``_t_sun``),
+    so column pruning keeps only the fields a query reads."""
+    return [clean_token(token(raw, i)).alias(cleaned_name(f)) for i, f in enumerate(FIELDS)]
+
+
+def is_valid(raw: Column, rain: Column) -> Column:
+    """At least seven tokens and a decimal (cleaned) rain token."""
+    return (F.size(raw) >= MIN_TOKENS) & F.coalesce(rain.rlike(DECIMAL), F.lit(False))
 
 
-def reject_reason(raw: Column, cleaned: Column) -> Column:
+def reject_reason(raw: Column, rain: Column) -> Column:
     """Why a line is rejected, or null for a valid line."""
     return (
         F.when(F.size(raw) < MIN_TOKENS, F.lit(REASON_TOO_FEW))
-        .when(~token(cleaned, RAIN_INDEX).rlike(DECIMAL), F.lit(REASON_BAD_RAIN))
+        .when(~rain.rlike(DECIMAL), F.lit(REASON_BAD_RAIN))
     )
 
 
@@ -99,21 +103,20 @@ def to_int(text: Column) -> Column:
     return F.regexp_extract(text, PADDED_INTEGER, 1).try_cast("int")
 
 
-def text_field(cleaned: Column, name: str) -> Column:
-    """One observation field from cleaned tokens: rain as float, others as text."""
-    c = token(cleaned, FIELDS.index(name))
+def text_field(name: str) -> Column:
+    """One observation field from its cleaned column: rain as float, others as text."""
+    c = F.col(cleaned_name(name))
     return c.try_cast("float") if name == "rain" else c
 
 
-def text_observation(cleaned: Column) -> list[Column]:
-    """The seven text/float observation columns from cleaned tokens."""
-    return [text_field(cleaned, name).alias(name) for name in FIELDS]
+def text_observation() -> list[Column]:
+    """The seven text/float observation columns from the cleaned columns."""
+    return [text_field(name).alias(name) for name in FIELDS]
 
 
-def typed_observation(cleaned: Column) -> list[Column]:
+def typed_observation() -> list[Column]:
     """yyyy as text, mm as int, the five measures as 32-bit floats."""
-    cols = [token(cleaned, 0).alias("yyyy"), to_int(token(cleaned, 1)).alias("mm")]
-    for i, name in enumerate(FIELDS):
-        if name in MEASURES:
-            cols.append(to_float(token(cleaned, i)).alias(name))
+    cols = [F.col(cleaned_name("yyyy")).alias("yyyy"), to_int(F.col(cleaned_name("mm"))).alias("mm")]
+    for name in MEASURES:
+        cols.append(to_float(F.col(cleaned_name(name))).alias(name))
     return cols

@@ -29,7 +29,7 @@ ON_MALFORMED = ("drop", "fail")
 
 
 def parse_station_lines(lines: DataFrame, header_lines: int = HEADER_LINES) -> DataFrame:
-    """Body lines of station files with ``city``, ``_raw`` and ``_clean`` tokens,
+    """Body lines of station files with ``city``, ``_raw`` tokens, cleaned ``_t_*`` fields,
     ``valid`` and ``reason``.  Input columns: ``file_path, byte_offset, value``.
 
     Lines are tokenised before they are numbered: the parse is computed once
@@ -44,9 +44,10 @@ def parse_station_lines(lines: DataFrame, header_lines: int = HEADER_LINES) -> D
         station_of_file(F.col("file_path")).alias("city"),
         st.raw_tokens(F.col("value")).alias("_raw"),
     )
-    cleaned = tokens.withColumn("_clean", st.clean_tokens(F.col("_raw")))
-    judged = cleaned.withColumn("valid", st.is_valid(F.col("_raw"), F.col("_clean"))).withColumn(
-        "reason", st.reject_reason(F.col("_raw"), F.col("_clean"))
+    cleaned = tokens.select("*", *st.cleaned_fields(F.col("_raw")))
+    rain = F.col(st.cleaned_name("rain"))
+    judged = cleaned.withColumn("valid", st.is_valid(F.col("_raw"), rain)).withColumn(
+        "reason", st.reject_reason(F.col("_raw"), rain)
     )
     numbered = number_lines(judged)
     return numbered.where(F.col("line_no") > F.lit(header_lines)).drop("byte_offset")
@@ -81,12 +82,12 @@ def observations(
     rain (float), sun (text); repeated lines are kept."""
     ok = _checked(parse_station_lines(lines, header_lines), on_malformed)
     extra = [F.col(c) for c in POSITION_COLUMNS] if keep_position else []
-    return ok.select("city", *st.text_observation(F.col("_clean")), *extra)
+    return ok.select("city", *st.text_observation(), *extra)
 
 
 def observations_from_parsed(parsed: DataFrame) -> DataFrame:
-    """Text observations of already parsed records (``city`` and ``_clean``)."""
-    return parsed.select("city", *st.text_observation(F.col("_clean")))
+    """Text observations of already parsed records (``city`` and ``_t_*``)."""
+    return parsed.select("city", *st.text_observation())
 
 
 def typed_observations(
@@ -99,7 +100,7 @@ def typed_observations(
     (a token that is not a decimal number after trimming becomes null)."""
     ok = _checked(parse_station_lines(lines, header_lines), on_malformed)
     extra = [F.col(c) for c in POSITION_COLUMNS] if keep_position else []
-    return ok.select("city", *st.typed_observation(F.col("_clean")), *extra)
+    return ok.select("city", *st.typed_observation(), *extra)
 
 
 def rejected_lines(lines: DataFrame, header_lines: int = HEADER_LINES) -> DataFrame:
@@ -116,7 +117,7 @@ def split_parsed(parsed: DataFrame) -> DataFrame:
     return parsed.select(
         F.when(valid, F.lit("valid")).otherwise(F.lit("rejected")).alias("status"),
         "city",
-        *[F.when(valid, st.text_field(F.col("_clean"), n)).alias(n) for n in st.FIELDS],
+        *[F.when(valid, st.text_field(n)).alias(n) for n in st.FIELDS],
         "file_path",
         "line_no",
         F.when(~valid, F.col("value")).alias("value"),

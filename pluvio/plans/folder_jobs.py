@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pluvio.operators import curation, ingest, sketches, station_queries as sq, words as W
 from pluvio.plans import station_jobs
-from pluvio.session import run_folder
+from pluvio.session import run_folder, spread
 from pluvio.sources.streams import replay_table
 from pluvio.sources.tables import (
     STATION_LINES,
@@ -29,7 +29,7 @@ from pluvio.streaming.runner import run_available
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, STATION_LINES)
+    return spread(read_table(spark, folder, STATION_LINES))
 
 
 def _obs(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,7 +37,7 @@ def _obs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _text(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, TEXT_LINES)
+    return spread(read_table(spark, folder, TEXT_LINES))
 
 
 def _curated(spark: SparkSession, folder: str) -> DataFrame:

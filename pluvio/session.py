@@ -43,6 +43,20 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{work_root(spark)}/pluvio/{job}/{uuid.uuid4().hex}"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give a scan at least the session's default parallelism.
+
+    A small table stored as one or two Parquet row groups yields one or two
+    scan tasks, which then run all the per-row parsing alone.  Such a scan is
+    re-spread round-robin over the default parallelism; a large input already
+    has more splits than that and is returned unchanged (no extra shuffle).
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def materialize(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as Parquet at ``path`` and read it back, cutting the lineage."""
     df.write.mode("errorifexists").parquet(path)
