@@ -6,8 +6,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pluvio.functions.formatting import report_line
 from pluvio.operators import curation, ingest, reports, station_queries
-from pluvio.session import materialize
+from pluvio.session import work_root
 from pluvio.sources.station_lines import number_lines
 
 OBSERVATION_VIEW = "stn_table"
@@ -29,7 +30,8 @@ def ingest_station_files(lines: DataFrame, out_dir: str, on_malformed: str = "dr
         parsed = ingest._checked(parsed, "fail")
     elif on_malformed != "drop":
         raise ValueError(f"on_malformed must be one of {ingest.ON_MALFORMED}")
-    ingest.split_parsed(parsed).write.mode("errorifexists").partitionBy("status").parquet(out_dir)
+    split = ingest.split_parsed(parsed).hint("rebalance", "status")
+    split.write.mode("errorifexists").partitionBy("status").parquet(out_dir)
     stored = lines.sparkSession.read.parquet(out_dir)
     obs = stored.where(F.col("status") == "valid").select(*ingest.OBSERVATION_COLUMNS)
     rejected = stored.where(F.col("status") == "rejected").select("file_path", "line_no", "value", "reason")
@@ -72,8 +74,6 @@ def station_sql_reports(obs: DataFrame, out_dir: str, limit: int = station_queri
 
 
 def _sql_report_lines(q: dict[str, DataFrame]) -> DataFrame:
-    from pluvio.functions.formatting import report_line
-
     nothing = F.lit(None).cast("string")
 
     def lines(df: DataFrame, name: str, fields: list[str], yyyy=nothing) -> DataFrame:
@@ -97,7 +97,13 @@ def _sql_report_lines(q: dict[str, DataFrame]) -> DataFrame:
 def station_dataframe_summaries(obs: DataFrame, month: str = "5", preview_rows: int = 20) -> DataFrame:
     """Print 20-row previews of the observations with station counts and of the
     lowest rain per station, and return the mean rain of ``month`` per
-    station-year."""
+    station-year.
+
+    The job reads the observations three times, so it parses them once into a
+    reliable checkpoint (a written table in the session's shared folder).
+    """
+    work_root(obs.sparkSession)
+    obs = obs.checkpoint(eager=True)
     station_queries.observations_with_count(obs).show(preview_rows)
     station_queries.station_min_rain(obs).show(preview_rows)
     return station_queries.month_avg_rain_by_year(obs, month)
@@ -106,12 +112,14 @@ def station_dataframe_summaries(obs: DataFrame, month: str = "5", preview_rows:
 def write_catalog_table(obs: DataFrame, name: str = DEFAULT_TABLE) -> DataFrame:
     """Create or replace catalog table ``name`` partitioned by city, and read it back.
 
-    Rows are sorted by city within each task so every task keeps one open
-    file per station partition at a time.
+    The rebalance hint lets adaptive execution pack small stations into one
+    file and split a busy station over several, instead of one file per task
+    and station.
     """
     spark = obs.sparkSession
     (
-        obs.sortWithinPartitions("city")
+        obs.hint("rebalance", "city")
+        .sortWithinPartitions("city")
         .write.mode("overwrite")
         .format("parquet")
         .partitionBy("city")
@@ -157,7 +165,7 @@ def curated_station_months(lines: DataFrame) -> DataFrame:
 
 def store_curated(curated: DataFrame, path: str) -> DataFrame:
     """Write a curated table (partitioned by city) and read it back."""
-    curated.write.mode("errorifexists").partitionBy("city").parquet(path)
+    curated.hint("rebalance", "city").write.mode("errorifexists").partitionBy("city").parquet(path)
     return curated.sparkSession.read.parquet(path).select(*curated.columns)
 
 
@@ -170,5 +178,4 @@ __all__ = [
     "publish_keyed_lines",
     "curated_station_months",
     "store_curated",
-    "materialize",
 ]
