@@ -88,11 +88,6 @@ def reject_reason(raw: Column, rain: Column) -> Column:
     )
 
 
-def trim_low(text: Column) -> Column:
-    """Remove code points up to U+0020 from both ends."""
-    return F.regexp_replace(text, rf"^{_LOW}+|{_LOW}+\z", "")
-
-
 def to_float(text: Column) -> Column:
     """32-bit float of a trimmed decimal token, else null."""
     return F.regexp_extract(text, PADDED_DECIMAL, 1).try_cast("float")

@@ -85,11 +85,6 @@ def observations(
     return ok.select("city", *st.text_observation(), *extra)
 
 
-def observations_from_parsed(parsed: DataFrame) -> DataFrame:
-    """Text observations of already parsed records (``city`` and ``_t_*``)."""
-    return parsed.select("city", *st.text_observation())
-
-
 def typed_observations(
     lines: DataFrame,
     on_malformed: str = "drop",

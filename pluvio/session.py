@@ -57,12 +57,6 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
-def materialize(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as Parquet at ``path`` and read it back, cutting the lineage."""
-    df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_MAX_ROWS) -> DataFrame:
     """Checkpoint a derived table and mark it for broadcast only when it is small.
 

@@ -1,7 +1,6 @@
 """Line-level parsing rules: tokens, fill, marker strip, validity, typing."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from pluvio.operators import ingest
 from pluvio.plans import station_jobs

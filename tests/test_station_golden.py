@@ -1,7 +1,6 @@
 """Station queries on a small invented delivery with known answers."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from pluvio.operators import ingest, station_queries as q
 from pluvio.operators.reports import report_lines
@@ -140,4 +139,4 @@ def test_catalog_table_round_trip(spark, obs):
     again = station_jobs.write_catalog_table(obs, "stn_table_test")
     assert sorted(again.collect()) == sorted(obs.collect())
     assert back.columns == obs.columns
-    spark.sql("SELECT city, count(*) AS n FROM stn_table_test GROUP BY city").count() == 4
+    assert spark.sql("SELECT city, count(*) AS n FROM stn_table_test GROUP BY city").count() == 4

@@ -3,7 +3,6 @@
 import datetime as dt
 from collections import Counter
 
-import pytest
 from pyspark.sql import functions as F
 
 from pluvio.operators import sketches, words as W
