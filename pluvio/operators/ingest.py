@@ -12,12 +12,17 @@ the verdict.  The public operators then project that:
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pluvio.functions import station_tokens as st
 from pluvio.sources.station_lines import (
     HEADER_LINES,
+    STATION_FILE_SUFFIX,
+    file_name,
     is_station_file,
     number_lines,
     station_of_file,
@@ -28,7 +33,9 @@ POSITION_COLUMNS = ("file_path", "line_no")
 ON_MALFORMED = ("drop", "fail")
 
 
-def parse_station_lines(lines: DataFrame, header_lines: int = HEADER_LINES) -> DataFrame:
+def parse_station_lines(
+    lines: DataFrame, header_lines: int = HEADER_LINES, stations: Sequence[str] | None = None
+) -> DataFrame:
     """Body lines of station files with ``city``, ``_raw`` tokens, cleaned ``_t_*`` fields,
     ``valid`` and ``reason``.  Input columns: ``file_path, byte_offset, value``.
 
@@ -36,8 +43,13 @@ def parse_station_lines(lines: DataFrame, header_lines: int = HEADER_LINES) -> D
     per line below the numbering window, so later filters on its results
     cannot be inlined back into repeated copies of the parse, and column
     pruning drops whatever a query does not need before the shuffle.
+    ``stations`` keeps only the files of those stations (default: all).
     """
-    tokens = lines.where(is_station_file(F.col("file_path"))).select(
+    files = lines.where(is_station_file(F.col("file_path")))
+    if stations is not None:
+        names = [f"{name}{STATION_FILE_SUFFIX}" for name in stations]
+        files = files.where(file_name(F.col("file_path")).isin(names))
+    tokens = files.select(
         "file_path",
         "byte_offset",
         "value",
@@ -77,10 +89,11 @@ def observations(
     on_malformed: str = "drop",
     keep_position: bool = False,
     header_lines: int = HEADER_LINES,
+    stations: Sequence[str] | None = None,
 ) -> DataFrame:
     """One row per valid body line: city, yyyy, mm, tmax, tmin, af (text),
     rain (float), sun (text); repeated lines are kept."""
-    ok = _checked(parse_station_lines(lines, header_lines), on_malformed)
+    ok = _checked(parse_station_lines(lines, header_lines, stations), on_malformed)
     extra = [F.col(c) for c in POSITION_COLUMNS] if keep_position else []
     return ok.select("city", *st.text_observation(), *extra)
 
@@ -118,3 +131,8 @@ def split_parsed(parsed: DataFrame) -> DataFrame:
         F.when(~valid, F.col("value")).alias("value"),
         "reason",
     )
+
+
+def union_observations(*tables: DataFrame) -> DataFrame:
+    """Observation tables loaded separately, as one table; duplicates are kept."""
+    return reduce(lambda a, b: a.unionByName(b), tables)

@@ -140,3 +140,12 @@ def test_catalog_table_round_trip(spark, obs):
     assert sorted(again.collect()) == sorted(obs.collect())
     assert back.columns == obs.columns
     assert spark.sql("SELECT city, count(*) AS n FROM stn_table_test GROUP BY city").count() == 4
+
+
+def test_station_list_and_union(spark, obs):
+    lines = lines_df(spark, station_file_rows())
+    some = ingest.observations(lines, stations=["armagh", "cambridge"])
+    assert sorted({r.city for r in some.collect()}) == ["armagh", "cambridge"]
+    rest = ingest.observations(lines, stations=["aberporth", "bradford"])
+    both = ingest.union_observations(some, rest)
+    assert sorted(both.collect()) == sorted(obs.collect())
