@@ -2,7 +2,7 @@
 
 A station line holds year, month, mean max and min temperature, air-frost
 days, rain and sunshine, separated by runs of the space character.  The
-cleaning rules are those of the original station loader:
+cleaning rules are:
 
 1. split on the space character only (tab, CR and no-break space are not
    separators) and drop empty tokens;

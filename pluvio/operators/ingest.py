@@ -3,7 +3,7 @@
 ``parse_station_lines`` does the shared work once per line: it keeps the
 lines of files named ``<station>data.txt``, numbers them within their file
 (one shuffle by file path), skips the header and adds the cleaned tokens and
-the verdict.  The public operators then project that:
+the validity check.  The public operators then project that:
 
 * ``observations``       -- the text observation table (rain as float);
 * ``rejected_lines``     -- invalid lines with their position and reason;
@@ -58,10 +58,10 @@ def parse_station_lines(
     )
     cleaned = tokens.select("*", *st.cleaned_fields(F.col("_raw")))
     rain = F.col(st.cleaned_name("rain"))
-    judged = cleaned.withColumn("valid", st.is_valid(F.col("_raw"), rain)).withColumn(
+    checked = cleaned.withColumn("valid", st.is_valid(F.col("_raw"), rain)).withColumn(
         "reason", st.reject_reason(F.col("_raw"), rain)
     )
-    numbered = number_lines(judged)
+    numbered = number_lines(checked)
     return numbered.where(F.col("line_no") > F.lit(header_lines)).drop("byte_offset")
 
 

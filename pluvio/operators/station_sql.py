@@ -7,7 +7,7 @@ Spark operators independently.  Tests run them in DuckDB over the same
 Parquet tables and compare results.
 """
 
-# Numbered body lines of station files, their raw and cleaned tokens and the verdict.
+# Numbered body lines of station files, their raw and cleaned tokens and their validity.
 PARSED_LINES = r"""
 numbered AS (
   SELECT file_path, value,

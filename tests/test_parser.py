@@ -29,7 +29,7 @@ def parsed(spark):
     return lines_df(spark, rows)
 
 
-def test_valid_lines_parse_like_the_loader(parsed):
+def test_valid_lines_parse_as_specified(parsed):
     got = [tuple(r)[1:] for r in ingest.observations(parsed, keep_position=True).orderBy("line_no").collect()]
     want = [c[1] for c in CASES if isinstance(c[1], tuple)]
     assert [g[:7] for g in got] == want
