@@ -149,3 +149,8 @@ def test_station_list_and_union(spark, obs):
     rest = ingest.observations(lines, stations=["aberporth", "bradford"])
     both = ingest.union_observations(some, rest)
     assert sorted(both.collect()) == sorted(obs.collect())
+
+
+def test_observations_with_count_without_broadcast(obs):
+    joined = q.observations_with_count(obs, broadcast_max_rows=0)
+    assert sorted(joined.collect()) == sorted(q.observations_with_count(obs).collect())
