@@ -163,6 +163,14 @@ def curated_station_months(lines: DataFrame) -> DataFrame:
     return curation.curated_observations(ingest.typed_observations(lines, keep_position=True))
 
 
+def merge_delivery(current: DataFrame | None, new_lines: DataFrame) -> DataFrame:
+    """Merge newly delivered station lines into a curated table: new keys are
+    inserted, a key is replaced when the new delivery orders later (file path,
+    then line number), and keys the delivery lacks are kept."""
+    updates = curated_station_months(new_lines)
+    return curation.merge_curated(current, updates, ("file_path", "line_no"))
+
+
 def store_curated(curated: DataFrame, path: str) -> DataFrame:
     """Write a curated table (partitioned by city) and read it back."""
     curated.hint("rebalance", "city").write.mode("errorifexists").partitionBy("city").parquet(path)
@@ -177,5 +185,6 @@ __all__ = [
     "keyed_records",
     "publish_keyed_lines",
     "curated_station_months",
+    "merge_delivery",
     "store_curated",
 ]

@@ -154,3 +154,19 @@ def test_station_list_and_union(spark, obs):
 def test_observations_with_count_without_broadcast(obs):
     joined = q.observations_with_count(obs, broadcast_max_rows=0)
     assert sorted(joined.collect()) == sorted(q.observations_with_count(obs).collect())
+
+
+def test_merging_deliveries_one_by_one_equals_all_at_once(spark, scratch):
+    # Made-up deliveries: a later file revises 1942-05 and adds a new month.
+    first = station_file_rows(day="2020/01/01")
+    later = station_file_rows(
+        {"aberporth": ["   1942   5   14.1     7.7       0   130.0   210.0", "   1943   1    5.0     1.0       9    80.0    40.0"]},
+        day="2021/06/01",
+    )
+    whole = station_jobs.curated_station_months(lines_df(spark, first + later))
+    step1 = station_jobs.store_curated(station_jobs.merge_delivery(None, lines_df(spark, first)), f"{scratch}/v1")
+    step2 = station_jobs.merge_delivery(step1, lines_df(spark, later))
+    assert sorted(step2.collect()) == sorted(whole.collect())
+    may42 = [r for r in step2.collect() if (r.city, r.year, r.mm) == ("aberporth", 1942, 5)]
+    assert may42[0].rain == 130.0 and may42[0].file_path.startswith("landing/2021")
+    assert step2.count() == step1.count() + 1
