@@ -43,6 +43,17 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{work_root(spark)}/pluvio/{job}/{uuid.uuid4().hex}"
 
 
+def stored_table(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` to a new run folder and read it back.
+
+    The written table cuts the lineage: later stages reread it instead of
+    repeating the work, also after an executor is lost.
+    """
+    path = run_folder(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Give a scan at least the session's default parallelism.
 
