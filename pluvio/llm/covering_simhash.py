@@ -125,11 +125,12 @@ def fingerprint_links(distinct: DataFrame, radius: int = 3, bucket_limit: int =
         for batch in batches:
             left, right = [], []
             for members in batch.column(0):
-                a, b = _bucket_links(members.values.to_numpy(), radius)
+                # Unsigned, as numpy counts the bits of absolute values.
+                a, b = _bucket_links(members.values.to_numpy().view(np.uint64), radius)
                 left += a
                 right += b
             if left:
-                yield pa.RecordBatch.from_pydict({"a": np.concatenate(left), "b": np.concatenate(right)})
+                yield pa.RecordBatch.from_pydict({"a": np.concatenate(left).view(np.int64), "b": np.concatenate(right).view(np.int64)})
 
     buckets = groups.groupBy(key).agg(F.collect_list("fingerprint").alias("members")).where(F.size("members") > 1)
     return buckets.select("members").mapInArrow(link, "a long, b long").distinct()
