@@ -10,6 +10,7 @@ Texts with other white space next to such a cut are encoded whole.
 from __future__ import annotations
 
 import os
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -18,6 +19,8 @@ import numpy as np
 CACHED_WORDS = 1_000_000
 # Marks that end a word; the tokenizers always cut between letters and them.
 _STOPS = frozenset(".,;:!?")
+_AFTER_LATIN = "\u0250"
+_SPACE = "\u0120"  # how byte-level tokenizers write a space
 
 
 class WordCachedTokenizer:
@@ -29,10 +32,12 @@ class WordCachedTokenizer:
 
     def __init__(self, path: str):
         # Imported here so that the module loads where only plans are built.
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True
+        self._bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self._keeps_space = self._ids([" a"]) != self._ids(["a"])
         self._line_feed = self._ids(["\n"])[0]
         self._first: dict[str, bytes | None] = {}  # words that start a line
         self._next: dict[str, bytes | None] = {}  # words after a space
@@ -58,6 +63,8 @@ class WordCachedTokenizer:
         own: dict[str, bytes | None] = {}
         plain = {w[:-1] if w[-1:] in _STOPS and w[:-1].isalpha() else w for w in new}
         plain = [w for w in plain.difference(cache) if w and not (w[0].isspace() or w[-1].isspace())]
+        own.update(self._letters([w for w in plain if w.isalpha() and max(w) < _AFTER_LATIN], before))
+        plain = [w for w in plain if w not in own]
         own.update(zip(plain, self._ids([before + w for w in plain])))
         stops = dict(zip(_STOPS, self._ids(list(_STOPS))))
         for w in new.difference(own):
@@ -69,6 +76,23 @@ class WordCachedTokenizer:
             return cache
         return {w: own[w] if w in own else cache[w] for w in words}
 
+    def _letters(self, words: list[str], before: str) -> dict[str, bytes]:
+        """Ids of words of Latin letters, straight from the tokenizer's model.
+
+        The steps before the model keep such a word in one piece, so they can take
+        all words at once.  Words that normalisation changes in number are left out.
+        """
+        text = " ".join(words)
+        if self._tokenizer.normalizer:
+            text = self._tokenizer.normalizer.normalize_str(text)
+        normal = text.split(" ")
+        if not words or len(normal) != len(words):
+            return {}
+        pieces = self._bytes.pre_tokenize_str(text)[0][0].split(_SPACE)
+        start = _SPACE if before and self._keeps_space else ""
+        tokenize = self._tokenizer.model.tokenize
+        return {w: array("I", [t.id for t in tokenize(start + p)]).tobytes() for w, n, p in zip(words, normal, pieces) if n.isalpha()}
+
     def _ids(self, texts: list[str]) -> list[bytes]:
         out: list[bytes] = []
         for i in range(0, len(texts), 4096):
