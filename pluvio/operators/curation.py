@@ -46,14 +46,6 @@ def curated_observations(typed_with_position: DataFrame) -> DataFrame:
     return merged.select(*KEY, *MEASURES, "file_path", "line_no")
 
 
-def merge_curated(current: DataFrame | None, updates: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Upsert ``updates`` into ``current``: new keys are inserted, a key is
-    replaced when the update orders later, and keys absent from the update
-    are kept.  Both inputs have the curated columns."""
-    combined = updates if current is None else current.unionByName(updates)
-    return latest_per_key(combined, order).select(*updates.columns)
-
-
 def duplicate_conflicts(typed: DataFrame) -> DataFrame:
     """Station-months delivered with differing values: n_rows and n_versions
     (distinct measure tuples, nulls equal) where there are at least two."""
@@ -101,6 +93,13 @@ def month_climatology(curated: DataFrame) -> DataFrame:
     )
 
 
+def month_anomaly(curated: DataFrame) -> DataFrame:
+    """Each station-month's rain against the station's mean for that calendar month."""
+    means = month_climatology(curated).select("city", "mm", F.col("avg_rain").alias("mean_rain"))
+    anomaly = (F.col("rain").cast("double") - F.col("mean_rain")).alias("anomaly")
+    return curated.join(means, ["city", "mm"]).select("city", "year", "mm", "rain", "mean_rain", anomaly)
+
+
 def year_typed_summary(curated: DataFrame) -> DataFrame:
     """Numeric yearly summary per station (aggregates ignore nulls)."""
     return curated.groupBy("city", "year").agg(

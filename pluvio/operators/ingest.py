@@ -37,7 +37,7 @@ def parse_station_lines(
     lines: DataFrame, header_lines: int = HEADER_LINES, stations: Sequence[str] | None = None
 ) -> DataFrame:
     """Body lines of station files with ``city``, ``_raw`` tokens, cleaned ``_t_*`` fields,
-    ``valid`` and ``reason``.  Input columns: ``file_path, byte_offset, value``.
+    ``valid`` and ``reason``; ``value`` stays for rejected lines only.  Input columns: ``file_path, byte_offset, value``.
 
     Lines are tokenised before they are numbered: the parse is computed once
     per line below the numbering window, so later filters on its results
@@ -61,7 +61,8 @@ def parse_station_lines(
     checked = cleaned.withColumn("valid", st.is_valid(F.col("_raw"), rain)).withColumn(
         "reason", st.reject_reason(F.col("_raw"), rain)
     )
-    numbered = number_lines(checked)
+    # Only rejected lines are shown again, so only their text goes through the shuffle.
+    numbered = number_lines(checked.withColumn("value", F.when(~F.col("valid"), F.col("value"))))
     return numbered.where(F.col("line_no") > F.lit(header_lines)).drop("byte_offset")
 
 

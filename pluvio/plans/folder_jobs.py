@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pluvio.operators import curation, ingest, sketches, station_queries as sq, words as W
 from pluvio.plans import station_jobs
-from pluvio.session import run_folder, spread
+from pluvio.session import run_folder
+from pluvio.sources.curated_table import CuratedTable
 from pluvio.sources.streams import replay_table
 from pluvio.sources.tables import (
     STATION_LINES,
@@ -29,7 +30,7 @@ from pluvio.streaming.runner import run_available
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
-    return spread(read_table(spark, folder, STATION_LINES))
+    return read_table(spark, folder, STATION_LINES)
 
 
 def _obs(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,7 +38,7 @@ def _obs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _text(spark: SparkSession, folder: str) -> DataFrame:
-    return spread(read_table(spark, folder, TEXT_LINES))
+    return read_table(spark, folder, TEXT_LINES)
 
 
 def _curated(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,10 +48,10 @@ def _curated(spark: SparkSession, folder: str) -> DataFrame:
 # --- station files: ingest and storage -------------------------------------
 
 
-def station_files_ingest(spark: SparkSession, folder: str) -> DataFrame:
+def station_files_ingest(spark: SparkSession, folder: str, on_malformed: str = "drop") -> DataFrame:
     """Write the observation table and the quarantine; return the observations."""
     out = run_folder(spark, "station_files_ingest")
-    obs, _ = station_jobs.ingest_station_files(_lines(spark, folder), out, on_malformed="drop")
+    obs, _ = station_jobs.ingest_station_files(_lines(spark, folder), out, on_malformed)
     return obs
 
 
@@ -74,10 +75,14 @@ def station_dataframe_summaries(spark: SparkSession, folder: str) -> DataFrame:
     return station_jobs.station_dataframe_summaries(_obs(spark, folder))
 
 
-def keyed_line_publish(spark: SparkSession, folder: str) -> DataFrame:
-    """The keyed records a publish sends (publishing itself needs a broker:
-    ``station_jobs.publish_keyed_lines``)."""
-    return station_jobs.keyed_records(_lines(spark, folder))
+def keyed_line_publish(
+    spark: SparkSession, folder: str, topic: str = station_jobs.DEFAULT_TOPIC, bootstrap_servers: str | None = None
+) -> DataFrame:
+    """Publish every line as a keyed record, if a broker is named, and return the records."""
+    lines = _lines(spark, folder)
+    if bootstrap_servers:
+        station_jobs.publish_keyed_lines(lines, topic, **{"kafka.bootstrap.servers": bootstrap_servers})
+    return station_jobs.keyed_records(lines)
 
 
 # --- station queries ---------------------------------------------------------
@@ -134,9 +139,17 @@ def station_missing_markers(spark: SparkSession, folder: str) -> DataFrame:
 # --- curated station-months ----------------------------------------------------
 
 
-def station_observations_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge all deliveries into a stored curated table and read it back."""
-    return station_jobs.store_curated(_curated(spark, folder), run_folder(spark, "station_observations_upsert"))
+def station_observations_upsert(spark: SparkSession, folder: str, table_path: str | None = None) -> DataFrame:
+    """Merge all deliveries of ``folder`` into the curated table at ``table_path`` (default: a new one)."""
+    schema = (
+        "city string, year int, mm int, tmax float, tmin float, af float, rain float, sun float, file_path string, line_no long"
+    )
+    path = table_path or run_folder(spark, "station_observations_upsert")
+    return station_jobs.merge_delivery(CuratedTable(spark, path, schema, ("file_path", "line_no")), _lines(spark, folder))
+
+
+def station_month_anomaly(spark: SparkSession, folder: str) -> DataFrame:
+    return curation.month_anomaly(_curated(spark, folder))
 
 
 def station_duplicate_conflicts(spark: SparkSession, folder: str) -> DataFrame:
@@ -179,11 +192,7 @@ def stream_station_ingest(spark: SparkSession, folder: str) -> DataFrame:
 def stream_observations_upsert(spark: SparkSession, folder: str) -> DataFrame:
     run = run_folder(spark, "stream_observations_upsert")
     run_available(station_stream.upsert_stream(_message_stream(spark, folder), f"{run}/curated", f"{run}/checkpoint"))
-    current = station_stream.CuratedVersions(spark, f"{run}/curated").read()
-    if current is None:
-        schema = "city string, year int, mm int, tmax float, tmin float, af float, rain float, sun float, timestamp timestamp, partition int, offset long"
-        return spark.createDataFrame([], schema)
-    return current
+    return station_stream.curated_messages(spark, f"{run}/curated").read()
 
 
 def stream_station_reports(spark: SparkSession, folder: str) -> DataFrame:
@@ -226,6 +235,8 @@ def socket_word_count_stream(spark: SparkSession, folder: str, echo: bool = True
     run_available(
         word_stream.batch_word_count_stream(_line_stream(spark, folder), f"{run}/counts", f"{run}/checkpoint", echo=echo)
     )
+    if echo:
+        word_stream.print_remaining(spark, f"{run}/counts")
     return word_stream.read_batch_word_lines(spark, f"{run}/counts")
 
 
@@ -237,7 +248,10 @@ def stream_tumbling_word_count(spark: SparkSession, folder: str, size: int = W.B
     return word_stream.read_tumbling_word_count(spark, f"{run}/counts")
 
 
-def stream_sliding_word_count(spark: SparkSession, folder: str) -> DataFrame:
+def stream_sliding_word_count(
+    spark: SparkSession, folder: str, length: int = W.SLIDING_LENGTH, slide: int = W.SLIDING_SLIDE
+) -> DataFrame:
     run = run_folder(spark, "stream_sliding_word_count")
-    run_available(word_stream.sliding_word_count_stream(_line_stream(spark, folder), f"{run}/panes", f"{run}/checkpoint"))
-    return word_stream.read_sliding_word_count(spark, f"{run}/panes")
+    stream = _line_stream(spark, folder)
+    run_available(word_stream.sliding_word_count_stream(stream, f"{run}/panes", f"{run}/checkpoint", length, slide))
+    return word_stream.read_sliding_word_count(spark, f"{run}/panes", length, slide)

@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 
 from pluvio.functions.formatting import report_line
 from pluvio.operators import curation, ingest, reports, station_queries
-from pluvio.session import work_root
+from pluvio.session import stored_table, work_root
+from pluvio.sources.curated_table import CuratedTable
 from pluvio.sources.station_lines import number_lines
 
 OBSERVATION_VIEW = "stn_table"
+STATION_YEARS_VIEW = "stn_years"
 DEFAULT_TABLE = "stn_table"
 DEFAULT_TOPIC = "spark-topic1"
 
@@ -57,14 +59,20 @@ def sql_station_queries(spark: SparkSession, limit: int = station_queries.DEFAUL
 def station_sql_reports(obs: DataFrame, out_dir: str, limit: int = station_queries.DEFAULT_LIMIT) -> DataFrame:
     """Register ``stn_table``, run the report queries in SQL and write the four
     single-file text reports under ``out_dir``.  Returns ``report, line`` read
-    back from the written files."""
+    back from the written files.
+
+    The observations are read once, for a table of station-years that all four
+    reports follow from."""
     spark = obs.sparkSession
     register_observations(obs)
-    q = sql_station_queries(spark, limit)
-    lines = _sql_report_lines(q).checkpoint(eager=True)
+    years = stored_table(spark.sql(station_queries.STATION_YEARS_SQL), "station_years")
+    years.createOrReplaceTempView(STATION_YEARS_VIEW)
+    statements = station_queries.STATION_YEAR_REPORTS_SQL.items()
+    lines = _sql_report_lines({name: spark.sql(text.format(limit=int(limit))) for name, text in statements})
+    lines = stored_table(lines, "station_report_lines")
     reports.write_report_folders(lines, out_dir)
     parts = [
-        spark.read.text(f"{out_dir.rstrip('/')}/{name}").select(F.lit(name).alias("report"), F.col("value").alias("line"))
+        spark.read.option("lineSep", "\n").text(f"{out_dir.rstrip('/')}/{name}").select(F.lit(name).alias("report"), F.col("value").alias("line"))
         for name in reports.REPORTS
     ]
     out = parts[0]
@@ -140,21 +148,20 @@ def keyed_records(lines: DataFrame) -> DataFrame:
     )
 
 
-def publish_keyed_lines(lines: DataFrame, bootstrap_servers: str, topic: str = DEFAULT_TOPIC, **options: str) -> None:
+def publish_keyed_lines(lines: DataFrame, topic: str = DEFAULT_TOPIC, sink: str = "kafka", **options: str) -> None:
     """Write every keyed line to ``topic`` through Spark's Kafka sink.
 
     Each task sends its records and the job fails when any send fails (no
-    record is silently skipped).  Needs the ``spark-sql-kafka`` package.
+    record is silently skipped).  Needs the ``spark-sql-kafka`` package and the
+    option ``kafka.bootstrap.servers``.  Another ``sink`` (a file format with its
+    ``path``) gets the same records: binary key and value, and the topic.
     """
     writer = (
         keyed_records(lines)
-        .select(F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"))
-        .write.format("kafka")
-        .option("kafka.bootstrap.servers", bootstrap_servers)
-        .option("topic", topic)
+        .select(F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"), F.lit(topic).alias("topic"))
+        .write.format(sink)
+        .options(**options)
     )
-    for k, v in options.items():
-        writer = writer.option(k, v)
     writer.save()
 
 
@@ -163,18 +170,13 @@ def curated_station_months(lines: DataFrame) -> DataFrame:
     return curation.curated_observations(ingest.typed_observations(lines, keep_position=True))
 
 
-def merge_delivery(current: DataFrame | None, new_lines: DataFrame) -> DataFrame:
-    """Merge newly delivered station lines into a curated table: new keys are
-    inserted, a key is replaced when the new delivery orders later (file path,
-    then line number), and keys the delivery lacks are kept."""
-    updates = curated_station_months(new_lines)
-    return curation.merge_curated(current, updates, ("file_path", "line_no"))
-
+def merge_delivery(table: CuratedTable, new_lines: DataFrame) -> DataFrame:
+    """Merge newly delivered station lines into a stored curated table and return it.
 
-def store_curated(curated: DataFrame, path: str) -> DataFrame:
-    """Write a curated table (partitioned by city) and read it back."""
-    curated.hint("rebalance", "city").write.mode("errorifexists").partitionBy("city").parquet(path)
-    return curated.sparkSession.read.parquet(path).select(*curated.columns)
+    New keys are inserted, a key is replaced when the delivery orders later (file
+    path, then line number), and keys that the delivery lacks are kept."""
+    table.merge(curated_station_months(new_lines))
+    return table.read()
 
 
 __all__ = [
@@ -186,5 +188,4 @@ __all__ = [
     "publish_keyed_lines",
     "curated_station_months",
     "merge_delivery",
-    "store_curated",
 ]

@@ -54,20 +54,6 @@ def stored_table(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give a scan at least the session's default parallelism.
-
-    A small table stored as one or two Parquet row groups yields one or two
-    scan tasks, which then run all the per-row parsing alone.  Such a scan is
-    re-spread round-robin over the default parallelism; a large input already
-    has more splits than that and is returned unchanged (no extra shuffle).
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
-
-
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_MAX_ROWS) -> DataFrame:
     """Checkpoint a derived table and mark it for broadcast only when it is small.
 

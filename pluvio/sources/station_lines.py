@@ -60,19 +60,16 @@ def number_lines(
 
 
 def read_station_text_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Read station text files into ``(file_path, split_start, row_id, value)``.
+    """Read station text files into ``(file_path, byte_offset, value)``.
 
-    ``spark.read.text`` gives no line position, so the order key is the split
-    start within the file plus the row id within the split (a split is read
-    in order).  Number with ``number_lines(df, order_cols=("split_start",
-    "row_id"))``.
+    ``spark.read.text`` gives no line position, so ``byte_offset`` orders lines by
+    the start of their split and, as a split is read in order, by row within it.
+    Lines end at a line feed only; a carriage return before it is kept.
     """
-    return (
-        spark.read.text(list(paths))
-        .select(
-            F.col("_metadata.file_path").alias("file_path"),
-            F.col("_metadata.file_block_start").alias("split_start"),
-            F.monotonically_increasing_id().alias("row_id"),
-            "value",
-        )
+    return spark.read.option("lineSep", "\n").text(list(paths)).select(
+        F.col("_metadata.file_path").alias("file_path"),
+        F.struct(
+            F.col("_metadata.file_block_start").alias("split_start"), F.monotonically_increasing_id().alias("row_id")
+        ).alias("byte_offset"),
+        "value",
     )

@@ -3,7 +3,8 @@
 import pytest
 
 from pluvio.operators import ingest, station_queries as q
-from pluvio.operators.reports import report_lines
+from pluvio.sources.curated_table import CuratedTable
+from pluvio.operators.reports import report_lines, station_years
 from pluvio.plans import station_jobs
 from tests.fixtures import lines_df, station_file_rows
 
@@ -113,7 +114,7 @@ def test_report_first_lines(spark, obs, scratch):
         "worseRain.txt": "aberporth, 20.5",
     }
     assert out.count() == 4 + 7 + 4 + 4
-    grouped = report_lines(obs).select("report", "line")
+    grouped = report_lines(station_years(obs)).select("report", "line")
     assert sorted(grouped.collect()) == sorted(out.collect())
 
 
@@ -164,8 +165,9 @@ def test_merging_deliveries_one_by_one_equals_all_at_once(spark, scratch):
         day="2021/06/01",
     )
     whole = station_jobs.curated_station_months(lines_df(spark, first + later))
-    step1 = station_jobs.store_curated(station_jobs.merge_delivery(None, lines_df(spark, first)), f"{scratch}/v1")
-    step2 = station_jobs.merge_delivery(step1, lines_df(spark, later))
+    table = CuratedTable(spark, f"{scratch}/table", whole.schema, ("file_path", "line_no"))
+    step1 = station_jobs.merge_delivery(table, lines_df(spark, first))
+    step2 = station_jobs.merge_delivery(table, lines_df(spark, later))
     assert sorted(step2.collect()) == sorted(whole.collect())
     may42 = [r for r in step2.collect() if (r.city, r.year, r.mm) == ("aberporth", 1942, 5)]
     assert may42[0].rain == 130.0 and may42[0].file_path.startswith("landing/2021")
