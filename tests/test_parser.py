@@ -98,7 +98,7 @@ def test_numbering_does_not_depend_on_split_size(spark, scratch):
     results = []
     for size in ("4k", "128m"):
         spark.conf.set("spark.sql.files.maxPartitionBytes", size)
-        numbered = number_lines(read_station_text_files(spark, [f"{path}/adata.txt", f"{path}/bdata.txt"]), order_cols=("split_start", "row_id"))
+        numbered = number_lines(read_station_text_files(spark, [f"{path}/adata.txt", f"{path}/bdata.txt"]))
         results.append(sorted((r.file_path.rsplit("/", 1)[1], r.line_no, r.value) for r in numbered.collect()))
     spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert results[0] == results[1]
