@@ -1,87 +1,39 @@
-"""Frequent words in bounded memory (lossy counting, merged across tasks).
+"""Frequent words in bounded memory, by Spark's frequent-items sketch.
 
-Each task runs lossy counting over its words in buckets of ``ceil(1/error)``
-items: a word's kept count undercounts by at most ``error x n_task`` and the
-summary holds ``O(log(error x n) / error)`` entries, whatever the input size.
-The task summaries are merged with a ``groupBy(word).sum``; summed over tasks
-the undercount stays within ``error x N``.  Keeping words whose merged count
-reaches ``(support - error) x N`` returns every word with true count at least
-``support x N`` and none below ``(support - error) x N``.
-
-The per-batch work is vectorised pandas (``value_counts`` and index
-alignment); only the summaries leave a task.
+Words are dealt to ``WORD_GROUPS`` groups by hash, and each group has a sketch of
+its own.  A word lies in one group only, so no task merges the sketches of all
+words, and a group's estimates hold for the whole input.
 """
 
 from __future__ import annotations
 
 import math
-import sys
-from collections.abc import Iterator
 
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pluvio.session import work_root
-
-# Ship this module's task code with the job, so Python workers need not have
-# the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 DEFAULT_SUPPORT = 0.001
 DEFAULT_ERROR = 0.0001
-
-SUMMARY_SCHEMA = "word string, count long, is_total boolean"
-
-
-def _lossy_count(batches: Iterator[pd.DataFrame], error: float) -> Iterator[pd.DataFrame]:
-    width = int(math.ceil(1.0 / error))
-    counts = pd.Series(dtype="int64")
-    deltas = pd.Series(dtype="int64")
-    seen = 0
-    for pdf in batches:
-        col = pdf["word"]
-        pos = 0
-        while pos < len(col):
-            # Chunks never cross a bucket boundary, so all their items share one bucket.
-            take = min(width - seen % width, len(col) - pos)
-            chunk = col.iloc[pos : pos + take]
-            pos += take
-            bucket = seen // width + 1
-            seen += take
-            vc = chunk.value_counts(dropna=False)
-            new = vc.index.difference(counts.index)
-            counts = counts.add(vc, fill_value=0).astype("int64")
-            if len(new):
-                deltas = pd.concat([deltas, pd.Series(bucket - 1, index=new, dtype="int64")])
-            if seen % width == 0:
-                keep = (counts + deltas.reindex(counts.index)) > bucket
-                counts = counts[keep]
-                deltas = deltas.reindex(counts.index)
-    out = pd.DataFrame({"word": counts.index.astype(object), "count": counts.values, "is_total": False})
-    total = pd.DataFrame({"word": [None], "count": [seen], "is_total": [True]})
-    yield pd.concat([out, total], ignore_index=True)
-
-
-def lossy_summaries(words: DataFrame, error: float = DEFAULT_ERROR) -> DataFrame:
-    """Per-task lossy-counting summaries plus one total row per task."""
-    return words.select("word").mapInPandas(lambda it: _lossy_count(it, error), SUMMARY_SCHEMA)
+WORD_GROUPS = 16
+# A sketch of n slots, three quarters of them used, errs by at most 3.5 / n of its input.
+SKETCH_ERROR = 3.5
+SLOTS_USED = 0.75
 
 
 def frequent_words(words: DataFrame, support: float = DEFAULT_SUPPORT, error: float = DEFAULT_ERROR) -> DataFrame:
-    """``word, est_count`` for the frequent words of ``words`` (column ``word``)."""
+    """``word, est_count`` for the frequent words of ``words`` (column ``word``).
+
+    Of N words, all with at least ``support`` x N occurrences are returned and none
+    with fewer than (``support`` - ``error``) x N.  Estimates are within ``error`` x N.
+    """
     if not 0 < error < support:
         raise ValueError("need 0 < error < support")
-    work_root(words.sparkSession)
-    merged = (
-        lossy_summaries(words, error)
-        .groupBy("is_total", "word")
-        .agg(F.sum("count").alias("est_count"))
-        .checkpoint(eager=True)
-    )
-    total = merged.where(F.col("is_total")).agg(F.sum("est_count")).first()[0] or 0
-    threshold = (support - error) * total
-    return merged.where(~F.col("is_total") & (F.col("est_count") >= F.lit(threshold))).select(
-        "word", F.col("est_count").cast("long").alias("est_count")
+    # The sketches err by half of the error at most, so a threshold halfway keeps both promises.
+    tracked = math.ceil(SLOTS_USED * SKETCH_ERROR / (error / 2))
+    most = math.ceil(1 / (support - error))
+    groups = words.groupBy(F.pmod(F.xxhash64("word"), F.lit(WORD_GROUPS)).alias("word_group")).agg(
+        F.expr(f"approx_top_k(word, {most}, {tracked})").alias("top"), F.count("*").alias("n")
     )
+    total = F.sum("n").over(Window.partitionBy())  # one row per group
+    found = groups.withColumn("total", total).select("total", F.inline("top").alias("word", "est_count"))
+    return found.where(F.col("est_count") >= (support - error / 2) * F.col("total")).select("word", "est_count")

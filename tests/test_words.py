@@ -114,3 +114,19 @@ def test_approx_distinct_within_five_percent(spark):
     got = W.approx_distinct_words_per_batch(lines(spark, items)).collect()
     assert len(got) == 1
     assert abs(got[0].distinct_words - 4300) <= 0.05 * 4300
+
+
+def test_frequent_words_with_more_words_than_the_sketches_hold(spark):
+    # Made-up stream: every third word is one of 20, the others are all different.
+    n = 900_000
+    word = F.when(F.col("id") % 3 == 0, F.concat(F.lit("often"), F.col("id") % 20)).otherwise(F.concat(F.lit("once"), F.col("id")))
+    got = {r.word: r.est_count for r in sketches.frequent_words(spark.range(n).select(word.alias("word")), 0.01, 0.001).collect()}
+    assert sorted(got) == sorted(f"often{i}" for i in range(20))
+    assert all(abs(count - n / 60) <= 0.001 * n for count in got.values())
+
+
+def test_top_words_per_batch_rank_each_minute(spark):
+    later = T0 + dt.timedelta(minutes=1)
+    df = lines(spark, [("b a b c", T0), ("c", T0 + dt.timedelta(seconds=59)), ("a", later)])
+    got = sorted(tuple(r) for r in W.top_words_per_batch(df, 2).collect())
+    assert got == [(T0, 1, "b", 2), (T0, 2, "c", 2), (later, 1, "a", 1)]
