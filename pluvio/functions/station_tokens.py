@@ -19,6 +19,9 @@ whole-stage code generation.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -75,6 +78,20 @@ def cleaned_fields(raw: Column) -> list[Column]:
     return [clean_token(token(raw, i)).alias(cleaned_name(f)) for i, f in enumerate(FIELDS)]
 
 
+def marker_flags(raw: Column) -> list[Column]:
+    """What the raw measure tokens say beside their values: missing rain, sun or any
+    measure, an estimate, a sensor's sunshine."""
+    measures = [token(raw, i) for i in range(2, MIN_TOKENS)]
+    rain, sun = measures[3:]
+    return [
+        is_missing(rain).alias("missing_rain"),
+        is_missing(sun).alias("missing_sun"),
+        reduce(or_, map(is_missing, measures)).alias("missing_any"),
+        reduce(or_, [t.contains("*") for t in measures]).alias("estimated"),
+        sun.contains("#").alias("sensor_sun"),
+    ]
+
+
 def is_valid(raw: Column, rain: Column) -> Column:
     """At least seven tokens and a decimal (cleaned) rain token."""
     return (F.size(raw) >= MIN_TOKENS) & F.coalesce(rain.rlike(DECIMAL), F.lit(False))

@@ -93,6 +93,28 @@ def month_climatology(curated: DataFrame) -> DataFrame:
     )
 
 
+def compared_feeds(files: DataFrame, messages: DataFrame) -> DataFrame:
+    """Station-months of two curated tables side by side, as structs ``files`` and ``messages``.
+
+    One of them is null for a month that only the other has; ``differing`` tells
+    months on both sides with unequal measures.
+    """
+    sides = [t.select(*KEY, F.struct(*MEASURES).alias(name)) for t, name in ((files, "files"), (messages, "messages"))]
+    both = F.col("files").isNotNull() & F.col("messages").isNotNull()
+    return sides[0].join(sides[1], [*KEY], "full").withColumn("differing", both & (F.col("files") != F.col("messages")))
+
+
+def feed_counts(compared: DataFrame) -> DataFrame:
+    """Per station, how many months each feed has, both have, and differ."""
+    in_files, in_messages = F.col("files").isNotNull(), F.col("messages").isNotNull()
+    return compared.groupBy("city").agg(
+        F.count_if(in_files).alias("in_files"),
+        F.count_if(in_messages).alias("in_messages"),
+        F.count_if(in_files & in_messages).alias("in_both"),
+        F.count_if("differing").alias("differing"),
+    )
+
+
 def month_anomaly(curated: DataFrame) -> DataFrame:
     """Each station-month's rain against the station's mean for that calendar month."""
     means = month_climatology(curated).select("city", "mm", F.col("avg_rain").alias("mean_rain"))

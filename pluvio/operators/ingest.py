@@ -36,8 +36,8 @@ ON_MALFORMED = ("drop", "fail")
 def parse_station_lines(
     lines: DataFrame, header_lines: int = HEADER_LINES, stations: Sequence[str] | None = None
 ) -> DataFrame:
-    """Body lines of station files with ``city``, ``_raw`` tokens, cleaned ``_t_*`` fields,
-    ``valid`` and ``reason``; ``value`` stays for rejected lines only.  Input columns: ``file_path, byte_offset, value``.
+    """Body lines of station files with ``city``, cleaned ``_t_*`` fields, marker
+    flags, ``valid`` and ``reason``; ``value`` stays for rejected lines only.  Input columns: ``file_path, byte_offset, value``.
 
     Lines are tokenised before they are numbered: the parse is computed once
     per line below the numbering window, so later filters on its results
@@ -56,13 +56,13 @@ def parse_station_lines(
         station_of_file(F.col("file_path")).alias("city"),
         st.raw_tokens(F.col("value")).alias("_raw"),
     )
-    cleaned = tokens.select("*", *st.cleaned_fields(F.col("_raw")))
+    cleaned = tokens.select("*", *st.cleaned_fields(F.col("_raw")), *st.marker_flags(F.col("_raw")))
     rain = F.col(st.cleaned_name("rain"))
     checked = cleaned.withColumn("valid", st.is_valid(F.col("_raw"), rain)).withColumn(
         "reason", st.reject_reason(F.col("_raw"), rain)
     )
     # Only rejected lines are shown again, so only their text goes through the shuffle.
-    numbered = number_lines(checked.withColumn("value", F.when(~F.col("valid"), F.col("value"))))
+    numbered = number_lines(checked.withColumn("value", F.when(~F.col("valid"), F.col("value"))).drop("_raw"))
     return numbered.where(F.col("line_no") > F.lit(header_lines)).drop("byte_offset")
 
 
@@ -104,11 +104,13 @@ def typed_observations(
     on_malformed: str = "drop",
     keep_position: bool = False,
     header_lines: int = HEADER_LINES,
+    flags: Sequence[str] = (),
 ) -> DataFrame:
     """Same rows as ``observations``; mm as int and the measures as floats
-    (a token that is not a decimal number after trimming becomes null)."""
+    (a token that is not a decimal number after trimming becomes null).
+    ``flags`` names marker flags to keep, such as ``missing_rain``."""
     ok = _checked(parse_station_lines(lines, header_lines), on_malformed)
-    extra = [F.col(c) for c in POSITION_COLUMNS] if keep_position else []
+    extra = [F.col(c) for c in (*(POSITION_COLUMNS if keep_position else ()), *flags)]
     return ok.select("city", *st.typed_observation(), *extra)
 
 

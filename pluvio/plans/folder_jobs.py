@@ -12,9 +12,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pluvio.operators import curation, ingest, sketches, station_queries as sq, words as W
+from pluvio.operators import curation, deliveries, ingest, publish_audit, rainfall, sketches, station_queries as sq, words as W
 from pluvio.plans import station_jobs
-from pluvio.session import run_folder
+from pluvio.session import run_folder, stored_table
 from pluvio.sources.curated_table import CuratedTable
 from pluvio.sources.streams import replay_table
 from pluvio.sources.tables import (
@@ -176,6 +176,55 @@ def station_wettest_months_top(spark: SparkSession, folder: str, k: int = curati
     return curation.wettest_months_top(_curated(spark, folder), k)
 
 
+def station_month_history(spark: SparkSession, folder: str, table_path: str | None = None) -> DataFrame:
+    """Every version of each station-month, after adding the deliveries of ``folder`` to the
+    history stored at ``table_path`` (default: a new one).
+
+    The history keeps what each delivery said, so one that comes late can still
+    split a version; versions open and close as it is read.
+    """
+    path = table_path or run_folder(spark, "station_month_history")
+    table = CuratedTable(spark, path, deliveries.DELIVERY_SCHEMA, ("line_no",), key=deliveries.DELIVERY_KEY)
+    table.merge(ingest.typed_observations(_lines(spark, folder), keep_position=True).transform(deliveries.delivered_months))
+    return deliveries.month_versions(table.read())
+
+
+def station_delivery_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    """How many station-months each delivered file added or changed."""
+    lines = _lines(spark, folder)
+    months = deliveries.delivered_months(ingest.typed_observations(lines, keep_position=True))
+    return deliveries.delivery_revisions(lines, months)
+
+
+def station_feed_reconcile(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the station-months that files and messages give differently; return the counts per station."""
+    rows = station_stream.message_typed_rows(read_table(spark, folder, STATION_MESSAGES))
+    messages = curation.latest_per_key(rows, station_stream.RECORD_ORDER)
+    out = run_folder(spark, "station_feed_reconcile")
+    compared = curation.compared_feeds(_curated(spark, folder), messages)
+    compared.write.partitionBy("differing").parquet(out)
+    return curation.feed_counts(spark.read.schema(compared.schema).parquet(out))
+
+
+def station_publish_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines lost or sent twice in every publish of a station file."""
+    return publish_audit.publish_audit(read_table(spark, folder, STATION_MESSAGES))
+
+
+def _rain(spark: SparkSession, folder: str) -> DataFrame:
+    return rainfall.monthly_rain(ingest.typed_observations(_lines(spark, folder), keep_position=True, flags=["missing_rain"]))
+
+
+def station_dry_spells(spark: SparkSession, folder: str, min_months: int = rainfall.MIN_DRY_MONTHS) -> DataFrame:
+    return rainfall.dry_spells(_rain(spark, folder), min_months)
+
+
+def station_rain_infill(spark: SparkSession, folder: str, radius: float = rainfall.NEIGHBOUR_KM) -> DataFrame:
+    """Estimated rain of missing months, from stations at most ``radius`` km away."""
+    rain = stored_table(_rain(spark, folder), "monthly_rain")
+    return rainfall.infill(rain, read_table(spark, folder, STATION_ROSTER), radius)
+
+
 # --- station message streams ---------------------------------------------------
 
 
@@ -201,6 +250,15 @@ def stream_station_reports(spark: SparkSession, folder: str) -> DataFrame:
     return station_stream.read_stream_reports(spark, f"{run}/reports")
 
 
+def stream_rain_record_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Observations of the message stream that are wetter than any in the station's files."""
+    run = run_folder(spark, "stream_rain_record_alerts")
+    peaks = stored_table(station_stream.rain_peaks(_curated(spark, folder)), "rain_peaks")
+    messages = _message_stream(spark, folder)
+    run_available(station_stream.record_alert_stream(messages, peaks, f"{run}/alerts", f"{run}/checkpoint"))
+    return spark.read.parquet(f"{run}/alerts")
+
+
 # --- text lines: words ---------------------------------------------------------
 
 
@@ -255,3 +313,12 @@ def stream_sliding_word_count(
     stream = _line_stream(spark, folder)
     run_available(word_stream.sliding_word_count_stream(stream, f"{run}/panes", f"{run}/checkpoint", length, slide))
     return word_stream.read_sliding_word_count(spark, f"{run}/panes", length, slide)
+
+
+def stream_distinct_words_window(
+    spark: SparkSession, folder: str, length: int = W.SLIDING_LENGTH, slide: int = W.SLIDING_SLIDE
+) -> DataFrame:
+    """Approximate number of distinct words in every sliding window."""
+    run = run_folder(spark, "stream_distinct_words_window")
+    run_available(word_stream.distinct_word_stream(_line_stream(spark, folder), f"{run}/panes", f"{run}/checkpoint", slide))
+    return word_stream.read_distinct_words(spark, f"{run}/panes", length, slide)

@@ -14,17 +14,26 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from pluvio.operators.curation import latest_per_key
+from pluvio.operators.curation import KEY, latest_per_key
 from pluvio.streaming.runner import committed_children
 
 COMPACT_EVERY = 20
 
 
 class CuratedTable:
-    """The table at ``path`` with ``schema``; the row with the greatest ``order`` wins its key."""
+    """The table at ``path`` with ``schema``; the row with the greatest ``order`` wins its ``key``."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str | T.StructType, order: Sequence[str], compact_every: int = COMPACT_EVERY):
-        self.spark, self.path, self.order, self.compact_every = spark, path.rstrip("/"), tuple(order), compact_every
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str | T.StructType,
+        order: Sequence[str],
+        compact_every: int = COMPACT_EVERY,
+        key: Sequence[str] = KEY,
+    ):
+        self.spark, self.path, self.compact_every = spark, path.rstrip("/"), compact_every
+        self.order, self.key = tuple(order), tuple(key)
         self.schema = schema if isinstance(schema, T.StructType) else T.StructType.fromDDL(schema)
 
     def _folders(self, until: float) -> tuple[list[int], list[int]]:
@@ -41,7 +50,7 @@ class CuratedTable:
             return self.spark.createDataFrame([], self.schema)
         # Each folder is named itself, so its number doesn't become a column.
         rows = self.spark.read.schema(self.schema).parquet(*paths)
-        return latest_per_key(rows, self.order).select(*self.schema.names) if changes else rows
+        return latest_per_key(rows, self.order, self.key).select(*self.schema.names) if changes else rows
 
     def merge(self, updates: DataFrame, merge_id: int | None = None) -> None:
         """Add ``updates``: new keys, and later rows of known ones.
@@ -50,7 +59,7 @@ class CuratedTable:
         """
         if merge_id is None:
             merge_id = max([-1, *committed_children(self.spark, self.path, "change=")]) + 1
-        rows = latest_per_key(updates, self.order).select(*self.schema.names)
+        rows = latest_per_key(updates, self.order, self.key).select(*self.schema.names)
         rows.write.mode("overwrite").parquet(f"{self.path}/change={merge_id}")
         if len(self._folders(merge_id)[1]) >= self.compact_every:
             self.read(merge_id).write.mode("overwrite").parquet(f"{self.path}/base={merge_id}")

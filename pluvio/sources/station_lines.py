@@ -62,12 +62,34 @@ def number_lines(
 def read_station_text_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """Read station text files into ``(file_path, byte_offset, value)``.
 
-    ``spark.read.text`` gives no line position, so ``byte_offset`` orders lines by
-    the start of their split and, as a split is read in order, by row within it.
     Lines end at a line feed only; a carriage return before it is kept.
     """
-    return spark.read.option("lineSep", "\n").text(list(paths)).select(
-        F.col("_metadata.file_path").alias("file_path"),
+    text = spark.read.option("lineSep", "\n").text(list(paths))
+    return with_line_order(text.select("value", "_metadata"))
+
+
+def stream_station_text_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the lines of all station files below ``folder`` as ``value, _metadata``.
+
+    The checkpoint of the stream remembers every file it has read, however old.
+    """
+    reader = spark.readStream.option("lineSep", "\n").option("recursiveFileLookup", "true").option("maxFileAge", "36500d")
+    return reader.option("pathGlobFilter", f"*{STATION_FILE_SUFFIX}").text(folder).select("value", "_metadata")
+
+
+def read_path() -> Column:
+    """Path of the file that a row was read from; Spark gives it with escapes such as ``%20``."""
+    return F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))).alias("file_path")
+
+
+def with_line_order(text: DataFrame) -> DataFrame:
+    """``file_path, byte_offset, value`` of text rows with their ``_metadata``.
+
+    Spark gives no line position, so ``byte_offset`` orders lines by the start of their
+    split and, as a split is read in order, by row within it.
+    """
+    return text.select(
+        read_path(),
         F.struct(
             F.col("_metadata.file_block_start").alias("split_start"), F.monotonically_increasing_id().alias("row_id")
         ).alias("byte_offset"),
