@@ -88,9 +88,9 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def text_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
-    """Fingerprint of every document, its likeness to an edited copy and to the next document."""
+    """Fingerprint of every document, its likeness to an edited copy and to the next, and the documents near it."""
     found = term_simhash.edited_likeness(read_table(spark, folder, "documents"))
-    return found.select("doc_id", "n_chars", "edited_sha256", _hex("fingerprint"), _hex("edited_fingerprint"), "near_edited", "near_next")
+    return found.select("doc_id", "n_chars", "edited_sha256", _hex("fingerprint"), _hex("edited_fingerprint"), "near_edited", "near_next", "n_near", "first_near")
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

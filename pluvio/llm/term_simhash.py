@@ -18,6 +18,9 @@ from pluvio.session import stored_table
 
 _HALVES = (1 << 32) + 1
 _LOW = (1 << 32) - 1
+_ALL_BITS = (1 << 64) - 1
+# Larger buckets are dealt out once more by the bits that their table ignores.
+BUCKET_LIMIT = 2_048
 
 
 def fingerprints(texts: DataFrame, text: str) -> DataFrame:
@@ -50,27 +53,92 @@ def likeness(a: Column, b: Column) -> Column:
     return F.greatest(F.lit(0.0), F.cos(F.bit_count(a.bitwiseXOR(b)) * (math.pi / 64)))
 
 
-def near_fingerprints(queries: DataFrame, table: DataFrame, radius: int = 3, blocks: int = 6) -> DataFrame:
-    """All pairs (query, fingerprint, distance) within ``radius`` bits.
+def block_masks(bits: int, radius: int, blocks: int) -> list[int]:
+    """Masks of which one is equal in any two values that differ in at most ``radius`` of ``bits``.
 
-    Both tables have a column ``fingerprint``; repeats count once.  Its 64 bits are
-    cut into ``blocks``.  If at most ``radius`` bits differ, as many blocks at most
-    do, so some choice of the other blocks is equal: there is one table for each
-    choice, keyed by those blocks.
+    The bits are cut into ``blocks``.  If at most ``radius`` bits differ, as many
+    blocks at most do, so some choice of the other blocks is equal: there is one
+    mask for each choice.
     """
-    edges = [round(64 * i / blocks) for i in range(blocks + 1)]
-    masks = [sum(1 << b for k in kept for b in range(edges[k], edges[k + 1])) for kept in combinations(range(blocks), blocks - radius)]
+    places = [i for i in range(64) if bits >> i & 1]
+    edges = [round(len(places) * i / blocks) for i in range(blocks + 1)]
+    parts = [sum(1 << p for p in places[a:b]) for a, b in zip(edges, edges[1:])]
+    return [sum(kept) for kept in combinations(parts, blocks - radius)]
+
+
+def _signed(mask: int) -> int:
+    return mask - (1 << 64) if mask >> 63 else mask
+
+
+def _dealt(rows: DataFrame, masks: list[int], first: int = 0) -> DataFrame:
+    """Each row once for each mask from number ``first`` on, with the bits that it keeps."""
+    value = F.col("fingerprint")
+    keys = F.array(*(F.struct(F.lit(i).alias("block_table"), value.bitwiseAND(F.lit(_signed(m))).alias("blocks")) for i, m in enumerate(masks) if i >= first))
+    return rows.select("*", F.inline(keys))
 
-    def keyed(rows: DataFrame, name: str) -> DataFrame:
-        value = F.col("fingerprint")
-        keys = F.array(*(F.struct(F.lit(i).alias("block_table"), value.bitwiseAND(F.lit(m - (1 << 64) if m >> 63 else m)).alias("blocks")) for i, m in enumerate(masks)))
-        return rows.select("fingerprint").distinct().select(value.alias(name), F.inline(keys))
 
-    pairs = keyed(queries, "query").join(keyed(table, "fingerprint"), ["block_table", "blocks"])
+def near_fingerprints(queries: DataFrame, table: DataFrame, radius: int = 3, blocks: int = 6) -> DataFrame:
+    """All pairs (query, fingerprint, distance) within ``radius`` bits.
+
+    Both tables have a column ``fingerprint``; repeats count once.
+    """
+    masks = block_masks(_ALL_BITS, radius, blocks)
+    asked = _dealt(queries.select("fingerprint").distinct(), masks).withColumnRenamed("fingerprint", "query")
+    pairs = asked.join(_dealt(table.select("fingerprint").distinct(), masks), ["block_table", "blocks"])
     distance = F.bit_count(F.col("query").bitwiseXOR(F.col("fingerprint"))).alias("distance")
     return pairs.select("query", "fingerprint", distance).where(F.col("distance") <= radius).distinct()
 
 
+def _bucket_sums(dealt: DataFrame, masks: list[int], radius: int) -> DataFrame:
+    """For each row of each bucket the sum of ``copies`` and the least ``first_id`` of its near ones there.
+
+    Two fingerprints can share several buckets; they count in the first table that
+    has them together.
+    """
+    members = F.collect_list(F.struct("fingerprint", "first_id", "copies")).alias("members")
+    buckets = dealt.groupBy("block_table", "blocks").agg(members)
+    earlier = F.slice(F.array(*(F.lit(_signed(m)) for m in masks)), F.lit(1), F.col("block_table"))
+
+    def near(x: Column, y: Column) -> Column:
+        changed = x["fingerprint"].bitwiseXOR(y["fingerprint"])
+        return (changed != 0) & (F.bit_count(changed) <= radius) & F.forall("earlier", lambda m: changed.bitwiseAND(m) != 0)
+
+    def summed(x: Column) -> Column:
+        start = F.struct(x["fingerprint"].alias("fingerprint"), x["first_id"].alias("near_id"), F.lit(0).cast("long").alias("near_copies"))
+        added = lambda s, y: F.struct(s["fingerprint"].alias("fingerprint"), F.least(s["near_id"], y["first_id"]).alias("near_id"), (s["near_copies"] + y["copies"]).alias("near_copies"))
+        return F.aggregate("members", start, lambda s, y: F.when(near(x, y), added(s, y)).otherwise(s))
+
+    return buckets.select("members", earlier.alias("earlier")).select(F.inline(F.transform("members", summed))).where("near_copies > 0")
+
+
+def near_documents(docs: DataFrame, radius: int = 3, blocks: int = 6, bucket_limit: int = BUCKET_LIMIT) -> DataFrame:
+    """For each fingerprint of ``docs`` (doc_id, fingerprint) the documents within ``radius`` bits.
+
+    Returns fingerprint, ``n_within`` (how many documents, its own included) and
+    ``first_within`` (the smallest doc_id of them).  Near fingerprints are counted
+    inside their buckets, so no table of pairs arises.  A bucket with more than
+    ``bucket_limit`` fingerprints is cut into blocks again over the bits its table
+    ignores; what then shares a bucket differs in about 16 bits at most.
+    """
+    distinct = stored_table(docs.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies")), "distinct_fingerprints")
+    masks = block_masks(_ALL_BITS, radius, blocks)
+    key = ["block_table", "blocks"]
+    dealt = _dealt(distinct, masks)
+    sizes = stored_table(_dealt(distinct.select("fingerprint"), masks).groupBy(key).count().where("count > 1"), "fingerprint_blocks")
+    crowded = sizes.where(F.col("count") > bucket_limit)
+    sums = _bucket_sums(dealt.join(sizes.where(F.col("count") <= bucket_limit).select(key), key), masks, radius)
+    for t in sorted(r[0] for r in crowded.select("block_table").distinct().collect()):  # one of 20 tables
+        inner = masks[:t] + [masks[t] | m for m in block_masks(_ALL_BITS & ~masks[t], radius, blocks)]
+        members = dealt.where(F.col("block_table") == t).join(crowded.select(key), key, "left_semi").select(distinct.columns)
+        sums = sums.unionByName(_bucket_sums(_dealt(members, inner, t), inner, radius))
+    near = sums.groupBy("fingerprint").agg(F.min("near_id").alias("near_id"), F.sum("near_copies").alias("near_copies"))
+    return distinct.join(near, "fingerprint", "left").select(
+        "fingerprint",
+        (F.col("copies") + F.coalesce("near_copies", F.lit(0))).alias("n_within"),
+        F.least("first_id", "near_id").alias("first_within"),
+    )
+
+
 def next_ids(ids: DataFrame, key: str) -> DataFrame:
     """Add ``next_id``, the next larger ``key``; the largest is followed by the smallest.
 
@@ -86,12 +154,14 @@ def next_ids(ids: DataFrame, key: str) -> DataFrame:
 
 
 def edited_likeness(docs: DataFrame) -> DataFrame:
-    """Compare every text of ``docs`` (doc_id, text) with an edited copy and with the next text.
+    """Compare every text of ``docs`` (doc_id, text) with an edited copy, the next text and all others.
 
     In the copy the last quarter of the characters gives way to the first as many
     of the next document by doc_id.  Returns doc_id, n_chars, edited_sha256,
-    fingerprint, edited_fingerprint, near_edited and near_next.  A null text is
-    empty.  Of rows with equal doc_id the smallest text counts; a null doc_id is
+    fingerprint, edited_fingerprint, near_edited, near_next and, of all documents
+    whose fingerprints differ in at most 3 bits from this one's, ``n_near`` (how many
+    others) and ``first_near`` (the smallest doc_id, its own included).  A null text
+    is empty.  Of rows with equal doc_id the smallest text counts; a null doc_id is
     left out, as it has no place in the order.
     """
     named = docs.where("doc_id IS NOT NULL")
@@ -119,6 +189,7 @@ def edited_likeness(docs: DataFrame) -> DataFrame:
         own.join(copy, "doc_id")
         .join(order.select("doc_id", "next_id"), "doc_id")
         .join(following, "next_id")
+        .join(near_documents(own), "fingerprint")
         .select(
             "doc_id",
             "n_chars",
@@ -127,5 +198,7 @@ def edited_likeness(docs: DataFrame) -> DataFrame:
             "edited_fingerprint",
             likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
             likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"),
+            (F.col("n_within") - 1).alias("n_near"),
+            F.col("first_within").alias("first_near"),
         )
     )

@@ -333,6 +333,9 @@ def test_edited_texts_are_nearer_than_the_next(documents, empty):
     for k, text in texts.items():
         by_text[text].add(rows[k].fingerprint)
     assert all(len(v) == 1 for v in by_text.values())
+    for k, row in rows.items():
+        near = [d for d, r in rows.items() if ((r.fingerprint ^ row.fingerprint) % 2**64).bit_count() <= 3]
+        assert (row.n_near, row.first_near) == (len(near) - 1, min(near))
     assert term_simhash.edited_likeness(empty).count() == 0
 
 
@@ -358,6 +361,19 @@ def test_block_tables_find_every_near_fingerprint(spark):
     assert found == {(a, b) for a in base for b in near if (a ^ b).bit_count() <= 3}
 
 
+@pytest.mark.parametrize("limit", [2048, 5])
+def test_near_documents_count_once_whatever_tables_they_share(spark, limit):
+    rng = random.Random(12)
+    values = [rng.getrandbits(64) for _ in range(20)]
+    values += [v ^ sum(1 << b for b in rng.sample(range(64), rng.randint(0, 4))) for v in values for _ in range(15)]
+    rows = [(i, v - 2**64 if v >> 63 else v) for i, v in enumerate(values)]
+    found = term_simhash.near_documents(spark.createDataFrame(rows, "doc_id long, fingerprint long"), bucket_limit=limit).collect()
+    assert len(found) == len(set(values))
+    for r in found:
+        near = [i for i, v in enumerate(values) if (v ^ r.fingerprint % 2**64).bit_count() <= 3]
+        assert (r.n_within, r.first_within) == (len(near), near[0])
+
+
 # --- language, URLs, vectors ------------------------------------------------
 
 
