@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pluvio.llm.covering_simhash import near_duplicate_groups
-from pluvio.llm.language_profiles import UNKNOWN, identify, learn_profiles
+from pluvio.llm.language_profiles import identify, learn_profiles
 from pluvio.llm.queries import pack_texts
 from pluvio.llm.source_mix import mixed_documents
 from pluvio.session import stored_table
@@ -19,9 +19,12 @@ from pluvio.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without any letter, and give the others the language found."""
+    """Drop documents without any letter, and give the others the language found.
+
+    Without usable labels no language can be learned; the others are then all ``und``.
+    """
     languages = learn_profiles(docs.select("text", "lang"))
-    found = identify(docs, languages).where(F.col("lang_pred") != UNKNOWN)
+    found = identify(docs, languages).where("has_letters")
     return found.select(*(F.col("lang_pred").alias(c) if c == "lang" else F.col(c) for c in docs.columns))
 
 

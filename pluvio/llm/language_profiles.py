@@ -138,7 +138,7 @@ def learn_profiles(labelled: DataFrame, documents_per_language: int = 5_000) ->
 
 
 def identify(docs: DataFrame, languages: dict[str, np.ndarray]) -> DataFrame:
-    """Add ``lang_pred`` and ``score`` to the rows of ``docs``, which has a ``text``.
+    """Add ``lang_pred``, ``score`` and ``has_letters`` to the rows of ``docs``, which has a ``text``.
 
     The score is the cosine with the chosen language's profile, 0 at least.  Null
     texts and texts without letters are ``und`` with score 0, as are all texts if
@@ -146,7 +146,7 @@ def identify(docs: DataFrame, languages: dict[str, np.ndarray]) -> DataFrame:
     """
     names = np.array([*languages, UNKNOWN], object)
     matrix = np.stack([*languages.values(), np.zeros(DIMENSIONS)]).astype(np.float32)
-    keep = [c for c in docs.columns if c not in ("lang_pred", "score")]
+    keep = [c for c in docs.columns if c not in ("lang_pred", "score", "has_letters")]
     at = keep.index("text")
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -154,10 +154,11 @@ def identify(docs: DataFrame, languages: dict[str, np.ndarray]) -> DataFrame:
             rows = _batch_profiles(batch.column(at).to_pylist())
             cosine = _unit(rows) @ matrix.T
             best = cosine[:, :-1].argmax(axis=1) if len(names) > 1 else np.zeros(len(rows), int)
-            best = np.where(rows.any(axis=1), best, len(names) - 1)
+            lettered = rows.any(axis=1)
+            best = np.where(lettered, best, len(names) - 1)
             score = np.clip(cosine[np.arange(len(rows)), best], 0, 1).astype(np.float64)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(names[best], pa.string()), pa.array(score)], [*keep, "lang_pred", "score"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(names[best], pa.string()), pa.array(score), pa.array(lettered)], [*keep, "lang_pred", "score", "has_letters"])
 
     rows = docs.select(*keep)
-    added = T.StructType().add("lang_pred", "string").add("score", "double")
+    added = T.StructType().add("lang_pred", "string").add("score", "double").add("has_letters", "boolean")
     return rows.mapInArrow(each, T.StructType([*rows.schema.fields, *added.fields]))

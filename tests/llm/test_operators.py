@@ -12,6 +12,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from pluvio.llm import katz_model, language_profiles, source_mix, term_simhash, vector_search, web_archives
 from pluvio.llm.components import components
 from pluvio.llm.covering_simhash import covering_masks, fingerprint, fingerprint_links, near_duplicate_groups
@@ -391,6 +392,13 @@ def test_languages_of_held_out_texts(spark):
     assert language_profiles.identify(spark.createDataFrame([("ba",)], "text string"), nothing).first().lang_pred == "und"
 
 
+@pytest.mark.parametrize("label", [None, "und"])
+def test_texts_with_letters_stay_whatever_their_label(spark, label):
+    docs = spark.createDataFrame([(i, t, label, "a", None) for i, t in enumerate(["wind and rain", "日本", "12 .", "", None])], DOCUMENT)
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "").collect()
+    assert sorted((r.doc_id, r.lang) for r in kept) == [(0, "und"), (1, "und")]
+
+
 def test_longest_rule_decides(spark):
     rules = [Rule("com", "/", "allow"), Rule("example.com", "/en/", "block"), Rule("www.example.com", "/en/", "allow"), Rule("net", "/es/", "block")]
     cases = {
