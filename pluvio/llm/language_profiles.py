@@ -109,12 +109,13 @@ def _unit(rows: np.ndarray) -> np.ndarray:
 def learn_profiles(labelled: DataFrame, documents_per_language: int = 5_000) -> dict[str, np.ndarray]:
     """The profile of each language in ``labelled`` (text, lang), as a unit vector.
 
-    Each text counts alike, whatever its length.  Rows without lang or letters
-    teach nothing.  About ``documents_per_language`` rows of each language are
-    read, drawn by a hash of the text; rarer languages are read whole.
+    Each different text counts alike, whatever its length and number of copies.
+    Rows without lang or letters teach nothing.  About ``documents_per_language``
+    texts of each language are read, drawn by a hash of the text; languages with
+    fewer are read whole.
     """
     rows = labelled.where("lang IS NOT NULL AND text IS NOT NULL")
-    sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}  # one row per language
+    sizes = {r["lang"]: r["count"] for r in rows.select("lang", F.xxhash64("text")).distinct().groupBy("lang").count().collect()}  # one row per language
     if not sizes:
         return {}
     million = 1_000_000
@@ -131,7 +132,7 @@ def learn_profiles(labelled: DataFrame, documents_per_language: int = 5_000) ->
         if sums:
             yield pa.RecordBatch.from_pydict({"lang": list(sums), "profile": [list(v) for v in sums.values()]})
 
-    parts = drawn.select("text", "lang").mapInArrow(bundle, "lang string, profile array<double>")
+    parts = drawn.select("text", "lang").distinct().mapInArrow(bundle, "lang string, profile array<double>")
     total = parts.groupBy("lang").agg(F.array(*(F.sum(F.col("profile")[i]) for i in range(DIMENSIONS))).alias("profile"))
     found = {r["lang"]: np.array(r["profile"]) for r in total.collect()}
     return {k: v / np.linalg.norm(v) for k, v in sorted(found.items()) if v.any()}

@@ -392,6 +392,12 @@ def test_languages_of_held_out_texts(spark):
     assert language_profiles.identify(spark.createDataFrame([("ba",)], "text string"), nothing).first().lang_pred == "und"
 
 
+def test_copies_of_a_text_neither_swamp_nor_hide_a_language(spark):
+    texts = ["wind and rain", "sun over the hill", "a cold north"]
+    learn = lambda rows: language_profiles.learn_profiles(spark.createDataFrame([(t, "xa") for t in rows], "text string, lang string"), 20)
+    assert np.allclose(learn(texts + texts[:1] * 900 + texts[1:] * 50)["xa"], learn(texts)["xa"])
+
+
 @pytest.mark.parametrize("label", [None, "und"])
 def test_texts_with_letters_stay_whatever_their_label(spark, label):
     docs = spark.createDataFrame([(i, t, label, "a", None) for i, t in enumerate(["wind and rain", "日本", "12 .", "", None])], DOCUMENT)
