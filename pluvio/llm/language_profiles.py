@@ -28,7 +28,7 @@ _MASK = (1 << _LETTER_BITS) - 1
 def _letter_table() -> np.ndarray:
     """For each code point, the lower-case letter it stands for, or 0."""
     table = np.zeros(0x110000, np.uint32)
-    for i in range(0x30000):  # letters of all scripts lie below
+    for i in range(len(table)):
         c = chr(i)
         if c.isalpha():
             low = c.lower()

@@ -392,6 +392,10 @@ def test_languages_of_held_out_texts(spark):
     assert language_profiles.identify(spark.createDataFrame([("ba",)], "text string"), nothing).first().lang_pred == "und"
 
 
+def test_rare_han_characters_are_letters():
+    assert language_profiles.profiles(["\U00030000", "\U000323af", "12"]).any(axis=1).tolist() == [True, True, False]
+
+
 def test_copies_of_a_text_neither_swamp_nor_hide_a_language(spark):
     texts = ["wind and rain", "sun over the hill", "a cold north"]
     learn = lambda rows: language_profiles.learn_profiles(spark.createDataFrame([(t, "xa") for t in rows], "text string, lang string"), 20)
