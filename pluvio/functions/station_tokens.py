@@ -11,7 +11,7 @@ cleaning rules are:
 3. a token that then contains ``#`` or ``*`` loses its last character
    (quality marker);
 4. a line is valid with at least 7 tokens and the rain token (the 6th) a
-   plain decimal number; the rain becomes a 32-bit float.
+   plain decimal number (``5.`` and ``.5`` are); the rain becomes a 32-bit float.
 
 Everything here is a built-in Spark expression, so it stays inside
 whole-stage code generation.
@@ -35,12 +35,14 @@ RAIN_INDEX = 5
 # end in \z: Java's $ would also match before a trailing CR.
 _LOW = r"[\x00-\x20]"
 MISSING_TOKEN = rf"^{_LOW}*---{_LOW}*\z"
-DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
+# An optional sign and digits with at most one point among, before or behind them.
+_DECIMAL = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)"
+DECIMAL = rf"^{_DECIMAL}\z"
 INTEGER = r"^[+-]?[0-9]+\z"
 # A token holding # or * anywhere: group 1 is the token minus its last character.
 MARKED = r"^(?=[\s\S]*[#*])([\s\S]*)[\s\S]\z"
 # A decimal (or integer) number with optional surrounding code points up to U+0020.
-PADDED_DECIMAL = rf"^{_LOW}*([+-]?[0-9]+(?:\.[0-9]+)?){_LOW}*\z"
+PADDED_DECIMAL = rf"^{_LOW}*({_DECIMAL}){_LOW}*\z"
 PADDED_INTEGER = rf"^{_LOW}*([+-]?[0-9]+){_LOW}*\z"
 
 REASON_TOO_FEW = "too_few_tokens"

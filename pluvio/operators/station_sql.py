@@ -22,7 +22,7 @@ body AS (
 ),
 parsed AS (
   SELECT *,
-         len(raw) >= 7 AND coalesce(regexp_full_match(tok[6], '[+-]?[0-9]+(\.[0-9]+)?'), false) AS valid
+         len(raw) >= 7 AND coalesce(regexp_full_match(tok[6], '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)'), false) AS valid
   FROM (
     SELECT *, list_transform(raw, lambda x:
              CASE WHEN regexp_full_match(x, '[\x00-\x20]*---[\x00-\x20]*') THEN '0'
@@ -42,7 +42,7 @@ _TRIM = r"regexp_replace({x}, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')"
 
 def _num(x: str, kind: str) -> str:
     t = _TRIM.format(x=x)
-    pattern = r"[+-]?[0-9]+(\.[0-9]+)?" if kind == "FLOAT" else r"[+-]?[0-9]+"
+    pattern = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)" if kind == "FLOAT" else r"[+-]?[0-9]+"
     return f"CASE WHEN regexp_full_match({t}, '{pattern}') THEN TRY_CAST({t} AS {kind}) END"
 
 
@@ -216,7 +216,7 @@ recs AS (
     AND TRY_CAST(decode(key) AS HUGEINT) > 7
 ),
 mparsed AS (
-  SELECT *, len(raw) >= 7 AND coalesce(regexp_full_match(tok[6], '[+-]?[0-9]+(\.[0-9]+)?'), false) AS valid
+  SELECT *, len(raw) >= 7 AND coalesce(regexp_full_match(tok[6], '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)'), false) AS valid
   FROM (
     SELECT *, list_transform(raw, lambda x:
              CASE WHEN regexp_full_match(x, '[\x00-\x20]*---[\x00-\x20]*') THEN '0'

@@ -1,10 +1,13 @@
 """Line-level parsing rules: tokens, fill, marker strip, validity, typing."""
 
+import datetime as dt
+
 import pytest
 
 from pluvio.operators import ingest
 from pluvio.plans import station_jobs
-from tests.fixtures import HEADER, file_rows, lines_df
+from pluvio.streaming import station_stream
+from tests.fixtures import HEADER, MESSAGE_SCHEMA, file_rows, lines_df, message_rows
 
 CASES = [
     # (line, expected (yyyy, mm, tmax, tmin, af, rain, sun) or reason)
@@ -13,6 +16,11 @@ CASES = [
     ("1950 5 1 1 0 2.0 ---*", ("1950", "5", "1", "1", "0", 2.0, "---")),
     ("1950 5 1 1 0 2.0 *3.5", ("1950", "5", "1", "1", "0", 2.0, "*3.")),
     ("1950 5 1 1 0 2.0 ---\r", ("1950", "5", "1", "1", "0", 2.0, "0")),
+    ("1950 5 1 1 0 5. 3.0", ("1950", "5", "1", "1", "0", 5.0, "3.0")),
+    ("1950 5 1 1 0 -.5 3.0", ("1950", "5", "1", "1", "0", -0.5, "3.0")),
+    ("1950 5 1 1 0 .5* 3.0", ("1950", "5", "1", "1", "0", 0.5, "3.0")),
+    ("1950 5 1 1 0 . 3.0", "bad_rain"),
+    ("1950 5 1 1 0 1.2.3 3.0", "bad_rain"),
     ("1950 5 1 1 0 ---* 3.0", "bad_rain"),
     ("1950 5 1 1 0 1.5*# 3.0", "bad_rain"),
     ("1950 5 1 1 0 1,5 3.0", "bad_rain"),
@@ -54,12 +62,21 @@ def test_fail_mode_passes_clean_files(spark):
 
 
 def test_typed_reads_trimmed_numbers(spark):
-    body = ["1950 05 1.5 -2 3 2.0 198.4", "1950 13 a 1 0 2.0 198.4#"]
+    body = ["1950 05 1.5 -2 3 2.0 198.4", "1950 13 a 1 0 2.0 198.4#", "1950 14 7. -.5 . .5 +3."]
     rows = file_rows("landing/2020/01/01/u1/tdata.txt", HEADER + body, crlf=True)
     got = ingest.typed_observations(lines_df(spark, rows)).orderBy("mm").collect()
     assert got[0].mm == 5 and got[0].tmax == 1.5 and got[0].tmin == -2.0 and got[0].sun == pytest.approx(198.4)
     # '198.4#\r' loses the CR as its last character and keeps the '#': not a number
     assert got[1].mm == 13 and got[1].tmax is None and got[1].sun is None
+    assert tuple(got[2])[3:] == (7.0, -0.5, None, 0.5, 3.0)
+
+
+def test_messages_and_files_read_the_same_numbers(spark):
+    body = ["1950 5 1 1 0 5. 3.0", "1950 6 1 1 0 .5 3.0", "1950 7 1 1 0 . 3.0"]
+    records = message_rows("stn.t", HEADER + body, dt.datetime(2024, 1, 1), per_second=99)
+    got = station_stream.message_observations(spark.createDataFrame(records, MESSAGE_SCHEMA)).orderBy("offset").collect()
+    files = ingest.observations(lines_df(spark, file_rows("a/tdata.txt", HEADER + body)), keep_position=True).orderBy("line_no").collect()
+    assert [r.rain for r in got] == [r.rain for r in files] == [5.0, 0.5]
 
 
 def test_headers_short_files_and_partial_uploads(spark):
