@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from pluvio.llm import katz_model, language_profiles, source_mix, term_simhash, vector_search, web_archives
 from pluvio.llm.covering_simhash import near_duplicate_groups
+from pluvio.llm.line_runs import drop_common_lines
 from pluvio.llm.sequence_packing import pack, token_pieces
 from pluvio.llm.token_shards import read_token_shards, write_token_shards
 from pluvio.llm.url_rules import Rule, judge_urls
@@ -126,3 +127,9 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     vectors = stored_table(rows.where(F.col("vec_id").isNotNull() & finite).select(F.col("vec_id").alias("id"), whole.alias("vector")), "vectors")
     found = vector_search.top_k(vectors, vectors.where("id % 100 = 0"), k=10)
     return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that three or more documents share."""
+    kept = drop_common_lines(read_table(spark, folder, "documents").select("doc_id", "text"), least_docs=3, least_chars=20)
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
