@@ -11,14 +11,16 @@ gathered, they are merged into one of the next level.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pluvio.llm.busy_keys import join_by_busy_keys
 from pluvio.session import run_folder, stored_table
 
-WHITE_SPACE = " \t\n\x0b\x0c\r"
+WHITE_SPACE = b" \t\n\x0b\x0c\r"
 MERGED_AT = 3
 BUCKET_LINES = 4_000_000
 
@@ -68,10 +70,24 @@ class LineRuns:
         return self._merged([name for _, name in self._levels]).where(F.col("docs") >= self.least_docs).drop("docs")
 
 
-def _line_hash(line: Column, least_chars: int) -> Column:
-    """Hash of the line's key: trimmed and A-Z lower-cased; null for a short one."""
-    key = F.translate(F.btrim(line, F.lit(WHITE_SPACE)), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    return F.when(F.char_length(key) >= least_chars, F.xxhash64(key))
+def _line_hashes(text: str, least_chars: int) -> list[int | None]:
+    """For each line the hash of its key: trimmed and A-Z lower-cased; none for a short one."""
+    from xxhash import xxh64_intdigest
+
+    # As bytes, lower() changes A-Z only.
+    keys = [x.strip(WHITE_SPACE) for x in text.encode().lower().split(b"\n")]
+    return [xxh64_intdigest(k) - 2**63 if len(k) >= least_chars and len(k.decode()) >= least_chars else None for k in keys]
+
+
+def hashed_lines(rows: DataFrame, least_chars: int) -> DataFrame:
+    """(of_doc, of_text, hashes) for each row of ``rows`` (of_doc, of_text, text)."""
+
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hashes = [_line_hashes(t.as_py(), least_chars) for t in batch.column(2)]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(hashes, pa.list_(pa.int64()))], ["of_doc", "of_text", "hashes"])
+
+    return rows.select("of_doc", "of_text", "text").mapInArrow(each, "of_doc long, of_text long, hashes array<long>")
 
 
 def _marks(places: Column) -> Column:
@@ -102,14 +118,11 @@ def drop_common_lines(docs: DataFrame, least_docs: int = 3, least_chars: int = 2
     # Rows are told apart by their text too, should a doc_id be repeated.
     rows = docs.select(F.struct(*keep).alias("doc"), text.alias("text"), number.alias("of_doc"), F.xxhash64(text).alias("of_text"))
 
-    hashes = F.transform(F.split("text", "\n"), lambda x: _line_hash(x, least_chars)).alias("hashes")
-    batch = F.pmod("of_text", F.lit(batches)).alias("batch")
-    lines = rows.select("of_doc", "of_text", hashes, batch).where(F.exists("hashes", lambda x: x.isNotNull()))
-    lines = stored_table(lines, "line_hashes")
+    lines = stored_table(hashed_lines(rows, least_chars), "line_hashes")
     total = lines.agg(F.sum(F.size("hashes"))).first()[0] or 0
     runs = LineRuns(docs.sparkSession, least_docs, 8 + total // BUCKET_LINES)
     for i in range(batches):
-        own = lines.where(F.col("batch") == i).select(F.col("of_doc").alias("doc_id"), F.explode(F.array_distinct("hashes")).alias("line"))
+        own = lines.where(F.pmod("of_text", F.lit(batches)) == i).select(F.col("of_doc").alias("doc_id"), F.explode(F.array_distinct("hashes")).alias("line"))
         runs.add(own.where("line IS NOT NULL"))
 
     found = lines.select("of_doc", "of_text", F.posexplode("hashes").alias("place", "line")).where("line IS NOT NULL")
