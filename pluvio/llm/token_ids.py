@@ -4,101 +4,104 @@ Prose repeats its words, and both supported tokenizer kinds (byte-level BPE and
 BPE with word ends) never merge across a single space or line feed between two
 words.  A text is therefore cut there, each distinct word is encoded once by the
 ``tokenizers`` library, and the text's ids are the joined ids of its words.
-Texts with other white space next to such a cut are encoded whole.
+Texts with other white space next to such a cut, and texts that hold the string of
+a special token, are encoded whole.
 """
 
 from __future__ import annotations
 
 import os
-from array import array
 from functools import lru_cache
 
 import numpy as np
 
-# Words kept between batches, about 180 bytes each; later ones live for one batch.
-CACHED_WORDS = 1_000_000
-# Marks that end a word; the tokenizers always cut between letters and them.
-_STOPS = frozenset(".,;:!?")
-_AFTER_LATIN = "\u0250"
-_SPACE = "\u0120"  # how byte-level tokenizers write a space
+# Words that a cache takes before it is renewed. Two generations of two caches are
+# kept, about 200 bytes a word: 120 MB for a Python worker at most.
+CACHED_WORDS = 150_000
+# Words encoded in one call; the library is slower on very long and very short texts.
+ENCODED_TOGETHER = 50
+
+
+class _Words:
+    """Ids of words, dropping those not met again since the last renewal."""
+
+    def __init__(self):
+        self.ids: dict[str | None, bytes] = {}
+        self._before: dict[str | None, bytes] = {}
+
+    def missing(self, words: set[str]) -> list[str]:
+        """Words without ids; those of the generation before are taken over."""
+        found = []
+        for w in words.difference(self.ids):
+            ids = self._before.get(w)
+            if ids is None:
+                found.append(w)
+            else:
+                self.ids[w] = ids
+        return found
+
+    def renew(self) -> None:
+        if len(self.ids) > CACHED_WORDS:
+            self._before, self.ids = self.ids, {}
 
 
 class WordCachedTokenizer:
-    """Encodes texts to little-endian unsigned 32-bit ids.
+    """Encodes texts to little-endian unsigned 32-bit ids, as the library does with
+    ``add_special_tokens=False``.  A null text gives no ids.
 
-    Strings that look like special tokens are ordinary text, and no special
-    tokens are added.  A null text gives no ids.
+    The strings of special tokens stand for these tokens or, with
+    ``special_tokens=False``, are ordinary text.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, special_tokens: bool = True):
         # Imported here so that the module loads where only plans are built.
-        from tokenizers import Tokenizer, pre_tokenizers
+        from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
-        self._bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-        self._keeps_space = self._ids([" a"]) != self._ids(["a"])
-        self._line_feed = self._ids(["\n"])[0]
-        self._first: dict[str, bytes | None] = {}  # words that start a line
-        self._next: dict[str, bytes | None] = {}  # words after a space
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """The ids of each text, as bytes, in the order of ``texts``."""
-        lines = [[x.split(" ") for x in t.split("\n")] if t else [] for t in texts]
-        first = self._known(self._first, {x[0] for t in lines for x in t}, "")
-        after = self._known(self._next, set().union(*(x[1:] for t in lines for x in t)), " ")
+        self._tokenizer.encode_special_tokens = not special_tokens
+        self._special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()] if special_tokens else []
+        self._line_feed = self._ids("\n").tobytes()
+        # Stands between words that are encoded together. A tokenizer that drops line feeds needs a sign.
+        self._mark = "\n" if self._line_feed else " | "
+        self._mark_id = int(self._ids(self._mark)[0])
+        self._space = " " if self._line_feed else ""
+        self._first, self._next = _Words(), _Words()  # words that start a line, words after a space
+
+    def encode(self, texts: list[str | None], before: str = "") -> list[bytes]:
+        """The ids of each text, as bytes, in the order of ``texts``; ``before`` may be a space before each."""
+        lines = [[x.split(" ") for x in t.split("\n")] if t and not any(s in t for s in self._special) else [] for t in texts]
+        if before:
+            for t in lines:
+                t[:1] = [[None, *x] for x in t[:1]]
+        self._first.ids[None] = b""
+        self._learn(self._first, {x[0] for t in lines for x in t}, "")
+        self._learn(self._next, set().union(*(x[1:] for t in lines for x in t)), self._space)
+        first, after = self._first.ids, self._next.ids.__getitem__
         out = []
         for text, parts in zip(texts, lines):
             try:
-                out.append(self._line_feed.join([first[x[0]] + b"".join(map(after.__getitem__, x[1:])) for x in parts]))
-            except TypeError:  # a cut beside other white space: it has no ids of its own
-                out.append(self._ids([text])[0])
+                ids = self._line_feed.join([first[x[0]] + b"".join(map(after, x[1:])) for x in parts]) if parts else None
+            except KeyError:  # a cut beside other white space: it has no ids of its own
+                ids = None
+            out.append(self._ids(before + text if text else "").tobytes() if ids is None else ids)
+        self._first.renew()
+        self._next.renew()
         return out
 
-    def _known(self, cache: dict, words: set[str], before: str) -> dict:
-        """``cache`` with all ``words``, or a copy for one batch once it is full."""
-        new = words.difference(cache)
-        if not new:
-            return cache
-        own: dict[str, bytes | None] = {}
-        plain = {w[:-1] if w[-1:] in _STOPS and w[:-1].isalpha() else w for w in new}
-        plain = [w for w in plain.difference(cache) if w and not (w[0].isspace() or w[-1].isspace())]
-        own.update(self._letters([w for w in plain if w.isalpha() and max(w) < _AFTER_LATIN], before))
-        plain = [w for w in plain if w not in own]
-        own.update(zip(plain, self._ids([before + w for w in plain])))
-        stops = dict(zip(_STOPS, self._ids(list(_STOPS))))
-        for w in new.difference(own):
-            stem = w[:-1]
-            ids = own.get(stem) or cache.get(stem) if w[-1:] in _STOPS and stem.isalpha() else None
-            own[w] = ids and ids + stops[w[-1]]
-        if len(cache) + len(own) <= CACHED_WORDS:
-            cache.update(own)
-            return cache
-        return {w: own[w] if w in own else cache[w] for w in words}
-
-    def _letters(self, words: list[str], before: str) -> dict[str, bytes]:
-        """Ids of words of Latin letters, straight from the tokenizer's model.
-
-        The steps before the model keep such a word in one piece, so they can take
-        all words at once.  Words that normalisation changes in number are left out.
-        """
-        text = " ".join(words)
-        if self._tokenizer.normalizer:
-            text = self._tokenizer.normalizer.normalize_str(text)
-        normal = text.split(" ")
-        if not words or len(normal) != len(words):
-            return {}
-        pieces = self._bytes.pre_tokenize_str(text)[0][0].split(_SPACE)
-        start = _SPACE if before and self._keeps_space else ""
-        tokenize = self._tokenizer.model.tokenize
-        return {w: array("I", [t.id for t in tokenize(start + p)]).tobytes() for w, n, p in zip(words, normal, pieces) if n.isalpha()}
-
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        out: list[bytes] = []
-        for i in range(0, len(texts), 4096):
-            encoded = self._tokenizer.encode_batch_fast(texts[i : i + 4096], add_special_tokens=False)
-            out += [np.array(e.ids, "<u4").tobytes() for e in encoded]
-        return out
+    def _learn(self, known: _Words, words: set[str], before: str) -> None:
+        """Encode the words that ``known`` lacks, apart from those that can't stand alone."""
+        sign = self._mark.strip()
+        new = [w for w in known.missing(words) if w and not (w[0].isspace() or w[-1].isspace() or (sign and sign in w))]
+        for i in range(0, len(new), ENCODED_TOGETHER):
+            part = new[i : i + ENCODED_TOGETHER]
+            ids = self._ids(before + (self._mark + before).join(part))
+            data, start = ids.tobytes(), 0
+            for w, end in zip(part, [*(4 * np.flatnonzero(ids == self._mark_id)).tolist(), len(data)], strict=True):
+                known.ids[w] = data[start:end]
+                start = end + 4
+
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
 
 @lru_cache(maxsize=2)

@@ -13,7 +13,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from pluvio.llm import katz_model, language_profiles, source_mix, term_simhash, vector_search, web_archives
+from pluvio.llm import token_ids, katz_model, language_profiles, source_mix, term_simhash, vector_search, web_archives
 from pluvio.llm.components import components
 from pluvio.llm.covering_simhash import covering_masks, fingerprint, fingerprint_links, near_duplicate_groups
 from pluvio.llm.packing_plan import packing_plan
@@ -210,14 +210,14 @@ def library_ids(name, texts):
     from tokenizers import Tokenizer
 
     plain = Tokenizer.from_file(tokenizer_file(name))
-    plain.encode_special_tokens = True
     return [e.ids for e in plain.encode_batch([t or "" for t in texts], add_special_tokens=False)]
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
-def test_cached_words_give_the_library_s_ids(name):
+def test_cached_words_give_the_library_s_ids(name, monkeypatch):
+    monkeypatch.setattr(token_ids, "CACHED_WORDS", 100)
     rng = random.Random(6)
-    pieces = ["a", "Rain", " ", "  ", "\n", "\n\n", ".", ",", "..", "'s", "'", "7", "½", "é", "́", "\t", "日", "_", "​"]
+    pieces = ["a", "Rain", " ", "  ", "\n", "\n\n", ".", ",", "..", "'s", "'", "7", "½", "é", "́", "\t", "日", "_", "​", "|", "||", "<|endoftext|>", "\r", "\x85"]
     texts = ODD_TEXTS + ["".join(rng.choices(pieces, k=30)) for _ in range(400)]
     cached = WordCachedTokenizer(tokenizer_file(name))
     for _ in range(2):
