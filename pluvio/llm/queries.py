@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pluvio.llm import katz_model, language_profiles, source_mix, term_simhash, vector_search, web_archives
+from pluvio.llm import katz_model, language_profiles, source_mix, term_simhash, token_alignment, vector_search, web_archives
 from pluvio.llm.covering_simhash import near_duplicate_groups
 from pluvio.llm.line_runs import drop_common_lines
 from pluvio.llm.sequence_packing import pack, token_pieces
@@ -133,3 +133,14 @@ def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the lines that three or more documents share."""
     kept = drop_common_lines(read_table(spark, folder, "documents").select("doc_id", "text"), least_docs=3, least_chars=20)
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer meet in every document."""
+    files = _tokenizer_file("byte_bpe_50k.json"), _tokenizer_file("piece_bpe_32k.model")
+    encoded = token_alignment.encoded_pairs(read_table(spark, folder, "documents"), *files)
+    counts = stored_table(token_alignment.pair_counts(encoded, *files), "token_pairs")
+    digest = F.when(F.col("n_a") == 0, "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
+    found = token_alignment.token_groups(encoded, *files).select("row", "doc_id", "n_a", "n_b", "n_groups", digest)
+    columns = ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"]
+    return found.join(token_alignment.link_counts(encoded, counts, *files), "row").select(*columns)
