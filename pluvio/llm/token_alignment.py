@@ -10,7 +10,6 @@ product of the tokens' incidence with groups links all pairs within a group.
 from __future__ import annotations
 
 import json
-import os
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -20,7 +19,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pluvio.llm.token_ids import WordCachedTokenizer
 from pluvio.session import stored_table
 
 TEXTS_TOGETHER = 500
@@ -110,8 +108,12 @@ def group_links(a: np.ndarray, b: np.ndarray) -> Rows:
 # --- tokenizers ----------------------------------------------------------------
 
 
+# How byte-level tokenizers of this kind cut a text before they merge bytes.
+PRE_TOKENS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
 def _byte_level(path: str) -> list[bytes]:
-    """Bytes of every id of a byte-level tokenizer file.
+    """Bytes of every id of a byte-level tokenizer file; none for its special tokens.
 
     Such a file writes printable bytes as themselves and the others, in order, as
     the characters from U+0100.
@@ -119,10 +121,11 @@ def _byte_level(path: str) -> list[bytes]:
     plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     sign = {chr(b): b for b in plain} | {chr(0x100 + i): b for i, b in enumerate(b for b in range(256) if b not in plain)}
     with open(path, encoding="utf-8") as file:
-        entries = json.load(file)["model"]["vocab"]
+        content = json.load(file)
+    entries, special = content["model"]["vocab"], {t["id"] for t in content["added_tokens"]}
     found = [b""] * (max(entries.values()) + 1)
     for entry, i in entries.items():
-        found[i] = bytes(sign.get(c, 0) for c in entry)
+        found[i] = b"" if i in special else bytes(map(sign.__getitem__, entry))
     return found
 
 
@@ -131,11 +134,13 @@ class TokenizerPair:
 
     def __init__(self, byte_path: str, piece_path: str):
         from sentencepiece import SentencePieceProcessor
+        from tiktoken import Encoding
 
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._a = WordCachedTokenizer(byte_path, special_tokens=False)
-        self._b = SentencePieceProcessor(model_file=piece_path)
         self.a_bytes = _byte_level(byte_path)
+        # Ids rise in the order of the merges, so they are the ranks of their bytes.
+        ranks = {x: i for i, x in enumerate(self.a_bytes) if x}
+        self._a = Encoding("byte_level", pat_str=PRE_TOKENS, mergeable_ranks=ranks, special_tokens={})
+        self._b = SentencePieceProcessor(model_file=piece_path)
         pieces = [(i, self._b.id_to_piece(i)) for i in range(self._b.get_piece_size())]
         self.b_bytes = [bytes([int(p[3:-1], 16)]) if self._b.is_byte(i) else p.replace("▁", " ").encode() for i, p in pieces]
         self.a_sizes, self.b_sizes = (np.array([len(x) for x in table]) for table in (self.a_bytes, self.b_bytes))
@@ -143,11 +148,11 @@ class TokenizerPair:
     def encode(self, texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Ids of both for a space and each text; none if the tokens don't spell exactly that."""
         nothing = np.zeros(0, "<u4")
-        for text, a, b in zip(texts, self._a.encode(texts, before=" "), self._b.encode([t or "" for t in texts], num_threads=1)):
-            a = np.frombuffer(a, "<u4")
+        for text in texts:
+            a, b = self._a.encode_ordinary(f" {text or ''}"), self._b.encode(text or "")
             spelled = b" " + text.encode() if text else None
-            same = all(b"".join(map(table.__getitem__, ids)) == spelled for table, ids in ((self.a_bytes, a.tolist()), (self.b_bytes, b)))
-            yield (a, np.array(b, "<u4")) if same else (nothing, nothing)
+            same = all(b"".join(map(table.__getitem__, ids)) == spelled for table, ids in ((self.a_bytes, a), (self.b_bytes, b)))
+            yield (np.array(a, "<u4"), np.array(b, "<u4")) if same else (nothing, nothing)
 
 
 @lru_cache(maxsize=1)

@@ -26,8 +26,8 @@ class _Words:
     """Ids of words, dropping those not met again since the last renewal."""
 
     def __init__(self):
-        self.ids: dict[str | None, bytes] = {}
-        self._before: dict[str | None, bytes] = {}
+        self.ids: dict[str, bytes] = {}
+        self._before: dict[str, bytes] = {}
 
     def missing(self, words: set[str]) -> list[str]:
         """Words without ids; those of the generation before are taken over."""
@@ -47,19 +47,14 @@ class _Words:
 
 class WordCachedTokenizer:
     """Encodes texts to little-endian unsigned 32-bit ids, as the library does with
-    ``add_special_tokens=False``.  A null text gives no ids.
+    ``add_special_tokens=False``.  A null text gives no ids."""
 
-    The strings of special tokens stand for these tokens or, with
-    ``special_tokens=False``, are ordinary text.
-    """
-
-    def __init__(self, path: str, special_tokens: bool = True):
+    def __init__(self, path: str):
         # Imported here so that the module loads where only plans are built.
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = not special_tokens
-        self._special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()] if special_tokens else []
+        self._special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
         self._line_feed = self._ids("\n").tobytes()
         # Stands between words that are encoded together. A tokenizer that drops line feeds needs a sign.
         self._mark = "\n" if self._line_feed else " | "
@@ -67,13 +62,9 @@ class WordCachedTokenizer:
         self._space = " " if self._line_feed else ""
         self._first, self._next = _Words(), _Words()  # words that start a line, words after a space
 
-    def encode(self, texts: list[str | None], before: str = "") -> list[bytes]:
-        """The ids of each text, as bytes, in the order of ``texts``; ``before`` may be a space before each."""
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        """The ids of each text, as bytes, in the order of ``texts``."""
         lines = [[x.split(" ") for x in t.split("\n")] if t and not any(s in t for s in self._special) else [] for t in texts]
-        if before:
-            for t in lines:
-                t[:1] = [[None, *x] for x in t[:1]]
-        self._first.ids[None] = b""
         self._learn(self._first, {x[0] for t in lines for x in t}, "")
         self._learn(self._next, set().union(*(x[1:] for t in lines for x in t)), self._space)
         first, after = self._first.ids, self._next.ids.__getitem__
@@ -83,7 +74,7 @@ class WordCachedTokenizer:
                 ids = self._line_feed.join([first[x[0]] + b"".join(map(after, x[1:])) for x in parts]) if parts else None
             except KeyError:  # a cut beside other white space: it has no ids of its own
                 ids = None
-            out.append(self._ids(before + text if text else "").tobytes() if ids is None else ids)
+            out.append(self._ids(text or "").tobytes() if ids is None else ids)
         self._first.renew()
         self._next.renew()
         return out
