@@ -266,3 +266,16 @@ SELECT batch_start, 'rankStnByRainFall.txt',
 UNION ALL
 SELECT batch_start, 'worseRain.txt', city || ', ' || CAST(lo AS VARCHAR) FROM by_city
 """
+
+# The curated station-months as they stood after each file, added up.
+STATION_RUNNING_TOTALS = _WITH_TYPED + """
+, files AS (SELECT DISTINCT file_path, regexp_extract(file_path, '([^/]*)data\\.txt$', 1) AS city
+            FROM station_lines WHERE ends_with(file_path, 'data.txt')),
+state AS (
+  SELECT f.file_path, k.year, k.rain,
+         row_number() OVER (PARTITION BY f.file_path, k.year, k.mm ORDER BY k.file_path DESC, k.line_no DESC) AS pick
+  FROM files f JOIN keyed k ON k.city = f.city AND k.file_path <= f.file_path)
+SELECT f.file_path, f.city, count(s.year) AS months, max(s.year) AS latest_year,
+       min(s.rain) AS min_rain, max(s.rain) AS max_rain, sum(CAST(s.rain AS DOUBLE)) AS total_rain
+FROM files f LEFT JOIN (SELECT * FROM state WHERE pick = 1) s USING (file_path) GROUP BY f.file_path, f.city
+"""

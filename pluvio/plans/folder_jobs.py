@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pluvio.operators import curation, deliveries, ingest, publish_audit, rainfall, sketches, station_queries as sq, words as W
 from pluvio.plans import station_jobs
+from pluvio.plans.delivery_totals import DeliveryTotals
 from pluvio.session import run_folder, stored_table
 from pluvio.sources.curated_table import CuratedTable
 from pluvio.sources.streams import replay_table
@@ -25,7 +26,7 @@ from pluvio.sources.tables import (
     read_table,
     table_path,
 )
-from pluvio.streaming import station_stream, word_stream
+from pluvio.streaming import open_panes, station_stream, word_stream
 from pluvio.streaming.runner import run_available
 
 
@@ -189,6 +190,14 @@ def station_month_history(spark: SparkSession, folder: str, table_path: str | No
     return deliveries.month_versions(table.read())
 
 
+def station_running_totals(spark: SparkSession, folder: str, table_path: str | None = None, run: int = 0) -> DataFrame:
+    """Each station's totals after every file, with the deliveries of ``folder`` added as ``run``
+    to the totals stored at ``table_path`` (default: new ones)."""
+    totals = DeliveryTotals(spark, table_path or run_folder(spark, "station_running_totals"))
+    totals.add(_lines(spark, folder), run)
+    return totals.read()
+
+
 def station_delivery_revisions(spark: SparkSession, folder: str) -> DataFrame:
     """How many station-months each delivered file added or changed."""
     lines = _lines(spark, folder)
@@ -322,3 +331,18 @@ def stream_distinct_words_window(
     run = run_folder(spark, "stream_distinct_words_window")
     run_available(word_stream.distinct_word_stream(_line_stream(spark, folder), f"{run}/panes", f"{run}/checkpoint", slide))
     return word_stream.read_distinct_words(spark, f"{run}/panes", length, slide)
+
+
+def stream_word_surges(spark: SparkSession, folder: str) -> DataFrame:
+    """Words that suddenly become frequent, compared with the ten minutes before."""
+    run = run_folder(spark, "stream_word_surges")
+    job = open_panes.SurgeJob(spark, f"{run}/surges")
+    run_available(job.stream(_line_stream(spark, folder), f"{run}/checkpoint"))
+    return job.read()
+
+
+def stream_minutes_finished(spark: SparkSession, folder: str, echo: bool = True) -> DataFrame:
+    """Word counts of every finished minute, each printed once."""
+    run = run_folder(spark, "stream_minutes_finished")
+    run_available(open_panes.finished_minutes_stream(_line_stream(spark, folder), f"{run}/minutes", f"{run}/checkpoint", echo=echo))
+    return open_panes.read_finished_minutes(spark, f"{run}/minutes")
