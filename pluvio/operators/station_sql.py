@@ -279,3 +279,29 @@ SELECT f.file_path, f.city, count(s.year) AS months, max(s.year) AS latest_year,
        min(s.rain) AS min_rain, max(s.rain) AS max_rain, sum(CAST(s.rain AS DOUBLE)) AS total_rain
 FROM files f LEFT JOIN (SELECT * FROM state WHERE pick = 1) s USING (file_path) GROUP BY f.file_path, f.city
 """
+
+# Every file's place in a log that holds all files by path.
+STATION_PUBLISH_RESUME = """
+SELECT file_path, lines, CAST(total - lines AS BIGINT) AS first_offset, CAST(total - 1 AS BIGINT) AS last_offset FROM (
+  SELECT file_path, count(*) AS lines, sum(count(*)) OVER (ORDER BY file_path) AS total FROM station_lines GROUP BY file_path)
+"""
+
+STATION_LOG_LOAD = "WITH " + PARSED_MESSAGES + """
+, loaded AS (SELECT topic, "partition", count(*) AS observations FROM mobs GROUP BY topic, "partition")
+SELECT topic, "partition", min("offset") AS first_offset, max("offset") AS last_offset, count(*) AS records,
+       max("offset") - min("offset") + 1 - count(*) AS missing_offsets, coalesce(any_value(observations), 0) AS observations
+FROM station_messages LEFT JOIN loaded USING (topic, "partition") GROUP BY topic, "partition"
+"""
+
+# A record a day or more after the one before it starts a new sending of its line.
+STREAM_OBSERVATIONS_ONCE = "WITH " + PARSED_MESSAGES + """
+, sent AS (
+  SELECT topic, decode(key) AS key, decode(value) AS value, "timestamp" AS t, m.* EXCLUDE (topic, "partition", "offset", "timestamp")
+  FROM station_messages JOIN mobs m USING (topic, "partition", "offset", "timestamp")),
+marked AS (
+  SELECT *, coalesce(t - lag(t) OVER w >= INTERVAL 24 HOUR, true) AS new FROM sent WINDOW w AS (PARTITION BY topic, key, value ORDER BY t)),
+runs AS (SELECT *, sum(CAST(new AS INTEGER)) OVER (PARTITION BY topic, key, value ORDER BY t) AS run FROM marked)
+SELECT topic, key, value, min(t) AS first_sent, max(t) AS last_sent, count(*) AS copies,
+       city, yyyy, mm, tmax, tmin, af, rain, sun
+FROM runs GROUP BY topic, key, value, run, city, yyyy, mm, tmax, tmin, af, rain, sun
+"""

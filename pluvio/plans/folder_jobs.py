@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pluvio.operators import curation, deliveries, ingest, publish_audit, rainfall, sketches, station_queries as sq, words as W
 from pluvio.plans import station_jobs
 from pluvio.plans.delivery_totals import DeliveryTotals
+from pluvio.plans.publishing import StoredLog, publish_in_order, published_files
 from pluvio.session import run_folder, stored_table
 from pluvio.sources.curated_table import CuratedTable
 from pluvio.sources.streams import replay_table
@@ -26,7 +27,8 @@ from pluvio.sources.tables import (
     read_table,
     table_path,
 )
-from pluvio.streaming import open_panes, station_stream, word_stream
+from pluvio.streaming import open_panes, sendings, station_stream, word_stream
+from pluvio.streaming.log_load import LogLoad
 from pluvio.streaming.runner import run_available
 
 
@@ -79,13 +81,32 @@ def station_dataframe_summaries(spark: SparkSession, folder: str) -> DataFrame:
 def keyed_line_publish(
     spark: SparkSession, folder: str, topic: str = station_jobs.DEFAULT_TOPIC, bootstrap_servers: str | None = None
 ) -> DataFrame:
-    """Publish every line as a keyed record, if a broker is named, and return the records."""
+    """Publish every line as a keyed record and return the records.
+
+    Without a broker they are written to Parquet files in the schema of the topic.
+    """
     lines = _lines(spark, folder)
     if bootstrap_servers:
         station_jobs.publish_keyed_lines(lines, topic, **{"kafka.bootstrap.servers": bootstrap_servers})
+    else:
+        station_jobs.publish_keyed_lines(lines, topic, sink="parquet", path=run_folder(spark, "keyed_line_publish"))
     return station_jobs.keyed_records(lines)
 
 
+def station_publish_resume(spark: SparkSession, folder: str, log_path: str | None = None, topic: str = station_jobs.DEFAULT_TOPIC) -> DataFrame:
+    """Send all lines that the log at ``log_path`` (default: a new one) lacks, and return where each file lies in it."""
+    log = StoredLog(spark, log_path or run_folder(spark, "station_publish_resume"))
+    publish_in_order(_lines(spark, folder), log, topic)
+    return published_files(log)
+
+
+def station_log_load(spark: SparkSession, folder: str, table_path: str | None = None) -> DataFrame:
+    """Load the records that the table at ``table_path`` (default: a new one) lacks, and return what it has read."""
+    job = LogLoad(spark, table_path or run_folder(spark, "station_log_load"))
+    job.load(read_table(spark, folder, STATION_MESSAGES))
+    return job.state()
+
+
 # --- station queries ---------------------------------------------------------
 
 
@@ -259,6 +280,13 @@ def stream_station_reports(spark: SparkSession, folder: str) -> DataFrame:
     return station_stream.read_stream_reports(spark, f"{run}/reports")
 
 
+def stream_observations_once(spark: SparkSession, folder: str) -> DataFrame:
+    """Each observation line of the message stream once for every day or so that it was sent."""
+    run = run_folder(spark, "stream_observations_once")
+    run_available(sendings.once_stream(_message_stream(spark, folder), f"{run}/sendings", f"{run}/checkpoint"))
+    return sendings.read_once(spark, f"{run}/sendings")
+
+
 def stream_rain_record_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Observations of the message stream that are wetter than any in the station's files."""
     run = run_folder(spark, "stream_rain_record_alerts")

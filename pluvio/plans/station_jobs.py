@@ -133,7 +133,8 @@ def write_catalog_table(obs: DataFrame, name: str = DEFAULT_TABLE) -> DataFrame:
         .partitionBy("city")
         .saveAsTable(name)
     )
-    return spark.table(name).select(*ingest.OBSERVATION_COLUMNS)
+    # A file named just ``data.txt`` has an empty station, which partition folders store as null.
+    return spark.table(name).select(*ingest.OBSERVATION_COLUMNS).fillna("", "city")
 
 
 def keyed_records(lines: DataFrame) -> DataFrame:

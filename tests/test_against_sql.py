@@ -39,6 +39,10 @@ CASES = [
     ("station_min_rain", J.station_min_rain, S.STATION_MIN_RAIN),
     ("month_avg_rain_by_year", J.month_avg_rain_by_year, S.MONTH_AVG_RAIN_BY_YEAR),
     ("station_year_rain_rank", J.station_year_rain_rank, S.STATION_YEAR_RAIN_RANK),
+    ("station_running_totals", J.station_running_totals, S.STATION_RUNNING_TOTALS),
+    ("station_publish_resume", J.station_publish_resume, S.STATION_PUBLISH_RESUME),
+    ("station_log_load", J.station_log_load, S.STATION_LOG_LOAD),
+    ("stream_observations_once", J.stream_observations_once, S.STREAM_OBSERVATIONS_ONCE),
     ("word_count", J.word_count, WS.WORD_COUNT),
     ("socket_word_count_stream", J.socket_word_count_stream, WS.SOCKET_WORD_COUNT_STREAM),
     ("stream_tumbling_word_count", J.stream_tumbling_word_count, WS.STREAM_TUMBLING_WORD_COUNT),
