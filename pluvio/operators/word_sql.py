@@ -52,3 +52,14 @@ SELECT make_timestamp(s * 1000000) AS window_start, make_timestamp((s + 600) * 1
 FROM (SELECT p - 2 * k AS s, word, n FROM panes, range(300) AS r(k))
 GROUP BY s, word
 """
+
+# Runs of sliding windows in which a word is frequent and has tripled within ten minutes.
+STREAM_WORD_SURGES = """
+WITH c AS (""" + STREAM_SLIDING_WORD_COUNT + """),
+hot AS (
+  SELECT c.word, c.window_start AS s, c.count AS n FROM c
+  LEFT JOIN c b ON b.word = c.word AND b.window_start = c.window_start - INTERVAL 10 MINUTE
+  WHERE c.count >= 10 AND c.count >= 3 * coalesce(b.count, 0)),
+runs AS (SELECT *, epoch(s) - 2 * row_number() OVER (PARTITION BY word ORDER BY s) AS run FROM hot)
+SELECT word, min(s) AS first_start, max(s) AS last_start, max(n) AS peak FROM runs GROUP BY word, run
+"""

@@ -46,6 +46,7 @@ CASES = [
     ("word_count", J.word_count, WS.WORD_COUNT),
     ("socket_word_count_stream", J.socket_word_count_stream, WS.SOCKET_WORD_COUNT_STREAM),
     ("stream_tumbling_word_count", J.stream_tumbling_word_count, WS.STREAM_TUMBLING_WORD_COUNT),
+    ("stream_word_surges", J.stream_word_surges, WS.STREAM_WORD_SURGES),
     ("top_words", J.top_words, WS.TOP_WORDS),
     ("top_words_per_minute", J.top_words_per_minute, WS.TOP_WORDS_PER_MINUTE),
 ]
