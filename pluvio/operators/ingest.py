@@ -12,7 +12,7 @@ the validity check.  The public operators then project that:
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -34,7 +34,10 @@ ON_MALFORMED = ("drop", "fail")
 
 
 def parse_station_lines(
-    lines: DataFrame, header_lines: int = HEADER_LINES, stations: Sequence[str] | None = None
+    lines: DataFrame,
+    header_lines: int = HEADER_LINES,
+    stations: Sequence[str] | None = None,
+    number: Callable[[DataFrame], DataFrame] = number_lines,
 ) -> DataFrame:
     """Body lines of station files with ``city``, cleaned ``_t_*`` fields, marker
     flags, ``valid`` and ``reason``; ``value`` stays for rejected lines only.  Input columns: ``file_path, byte_offset, value``.
@@ -43,7 +46,8 @@ def parse_station_lines(
     per line below the numbering window, so later filters on its results
     cannot be inlined back into repeated copies of the parse, and column
     pruning drops whatever a query does not need before the shuffle.
-    ``stations`` keeps only the files of those stations (default: all).
+    ``stations`` keeps only the files of those stations (default: all); ``number``
+    adds the line numbers (``number_long_files`` where a file may exceed a task).
     """
     files = lines.where(is_station_file(F.col("file_path")))
     if stations is not None:
@@ -62,7 +66,7 @@ def parse_station_lines(
         "reason", st.reject_reason(F.col("_raw"), rain)
     )
     # Only rejected lines are shown again, so only their text goes through the shuffle.
-    numbered = number_lines(checked.withColumn("value", F.when(~F.col("valid"), F.col("value"))).drop("_raw"))
+    numbered = number(checked.withColumn("value", F.when(~F.col("valid"), F.col("value"))).drop("_raw"))
     return numbered.where(F.col("line_no") > F.lit(header_lines)).drop("byte_offset")
 
 

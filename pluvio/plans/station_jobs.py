@@ -44,32 +44,23 @@ def register_observations(obs: DataFrame, view: str = OBSERVATION_VIEW) -> None:
     obs.createOrReplaceTempView(view)
 
 
-def sql_station_queries(spark: SparkSession, limit: int = station_queries.DEFAULT_LIMIT, month: str = "5") -> dict[str, DataFrame]:
-    """The ranking and rainfall queries in Spark SQL over the registered view."""
-    return {
-        "rank_by_count": spark.sql(station_queries.RANK_BY_COUNT_SQL),
-        "year_extremes": spark.sql(station_queries.YEAR_EXTREMES_SQL.format(limit=int(limit))),
-        "rank_by_rain": spark.sql(station_queries.RANK_BY_RAIN_SQL),
-        "year_min_rain": spark.sql(station_queries.YEAR_MIN_RAIN_SQL),
-        "latest_year_min_rain": spark.sql(station_queries.LATEST_YEAR_MIN_RAIN_SQL),
-        "month_avg_sorted": spark.sql(station_queries.MONTH_AVG_SORTED_SQL, args={"month": str(month)}),
-    }
+def sql_report_queries(obs: DataFrame, limit: int = station_queries.DEFAULT_LIMIT) -> dict[str, DataFrame]:
+    """Register the observations as ``stn_table`` and run the queries of the four reports in SQL.
+
+    The observations are read once, for a stored table of station-years that all of them
+    follow from."""
+    spark = obs.sparkSession
+    register_observations(obs)
+    stored_table(spark.sql(station_queries.STATION_YEARS_SQL), "station_years").createOrReplaceTempView(STATION_YEARS_VIEW)
+    return {name: spark.sql(text.format(limit=int(limit))) for name, text in station_queries.STATION_YEAR_REPORTS_SQL.items()}
 
 
 def station_sql_reports(obs: DataFrame, out_dir: str, limit: int = station_queries.DEFAULT_LIMIT) -> DataFrame:
     """Register ``stn_table``, run the report queries in SQL and write the four
     single-file text reports under ``out_dir``.  Returns ``report, line`` read
-    back from the written files.
-
-    The observations are read once, for a table of station-years that all four
-    reports follow from."""
+    back from the written files."""
     spark = obs.sparkSession
-    register_observations(obs)
-    years = stored_table(spark.sql(station_queries.STATION_YEARS_SQL), "station_years")
-    years.createOrReplaceTempView(STATION_YEARS_VIEW)
-    statements = station_queries.STATION_YEAR_REPORTS_SQL.items()
-    lines = _sql_report_lines({name: spark.sql(text.format(limit=int(limit))) for name, text in statements})
-    lines = stored_table(lines, "station_report_lines")
+    lines = stored_table(_sql_report_lines(sql_report_queries(obs, limit)), "station_report_lines")
     reports.write_report_folders(lines, out_dir)
     parts = [
         spark.read.option("lineSep", "\n").text(f"{out_dir.rstrip('/')}/{name}").select(F.lit(name).alias("report"), F.col("value").alias("line"))
@@ -133,10 +124,30 @@ def write_catalog_table(obs: DataFrame, name: str = DEFAULT_TABLE) -> DataFrame:
         .partitionBy("city")
         .saveAsTable(name)
     )
-    # A file named just ``data.txt`` has an empty station, which partition folders store as null.
+    return read_catalog_table(spark, name)
+
+
+def read_catalog_table(spark: SparkSession, name: str = DEFAULT_TABLE) -> DataFrame:
+    """The observations in catalog table ``name``.
+
+    A file named just ``data.txt`` has an empty station, which partition folders store as null.
+    """
     return spark.table(name).select(*ingest.OBSERVATION_COLUMNS).fillna("", "city")
 
 
+def replace_catalog_stations(obs: DataFrame, name: str = DEFAULT_TABLE) -> DataFrame:
+    """Replace the rows of the stations in ``obs`` in catalog table ``name``; other stations stay untouched."""
+    spark, mode = obs.sparkSession, "spark.sql.sources.partitionOverwriteMode"
+    rows = obs.hint("rebalance", "city").select(*spark.table(name).columns).sortWithinPartitions("city")
+    before = spark.conf.get(mode)
+    spark.conf.set(mode, "dynamic")  # a catalog table takes it from the session only
+    try:
+        rows.write.mode("overwrite").insertInto(name)
+    finally:
+        spark.conf.set(mode, before)
+    return read_catalog_table(spark, name)
+
+
 def keyed_records(lines: DataFrame) -> DataFrame:
     """Every line of every file as ``file_path, key, value``: key is the
     1-based line number as text, value the line with one trailing CR removed

@@ -59,6 +59,23 @@ def number_lines(
     )
 
 
+def number_long_files(lines: DataFrame, block: Column | None = None) -> DataFrame:
+    """``number_lines`` for files too large for one task.
+
+    Lines are numbered within each ``block`` of their file (default: the split they were
+    read from), and a row per block carries over how many lines the earlier ones hold.
+    The lines are read twice.
+    """
+    rows = lines.withColumn("_block", F.col("byte_offset.split_start") if block is None else block)
+    part = F.struct("file_path", "_block").alias("_part")
+    numbered = number_lines(rows.withColumn("_part", part), "_part")
+    earlier = Window.partitionBy("file_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = numbered.groupBy("file_path", "_block").agg(F.max("line_no").alias("lines"))
+    before = blocks.select("file_path", "_block", F.sum("lines").over(earlier).alias("_before")).where("_before IS NOT NULL")
+    table = numbered.drop("_part").join(before, ["file_path", "_block"], "left")
+    return table.withColumn("line_no", F.col("line_no") + F.coalesce("_before", F.lit(0))).select(*lines.columns, "line_no")
+
+
 def read_station_text_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """Read station text files into ``(file_path, byte_offset, value)``.
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pluvio.operators import ingest
-from pluvio.sources.station_lines import read_path, station_of_file, stream_station_text_files, with_line_order
+from pluvio.sources.station_lines import number_long_files, read_path, station_of_file, stream_station_text_files, with_line_order
 from pluvio.streaming.runner import path_exists, run_available
 
 RECORD_SCHEMA = "file_path string, city string, bytes long, lines long, observations long, rejected long"
@@ -26,7 +26,7 @@ def load_new_files(spark: SparkSession, folder: str, table: str) -> DataFrame:
 
     def load(batch: DataFrame, batch_id: int) -> None:
         own = f"micro_batch={batch_id}"
-        parsed = ingest.split_parsed(ingest.parse_station_lines(with_line_order(batch)))
+        parsed = ingest.split_parsed(ingest.parse_station_lines(with_line_order(batch), number=number_long_files))
         parsed.write.mode("overwrite").partitionBy("status").parquet(f"{table}/lines/{own}")
         stored = spark.read.schema(parsed.schema).parquet(f"{table}/lines/{own}")
         counts = stored.groupBy("file_path").agg(

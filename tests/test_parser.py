@@ -3,9 +3,11 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from pluvio.operators import ingest
 from pluvio.plans import station_jobs
+from pluvio.sources.station_lines import number_lines, number_long_files, read_station_text_files
 from pluvio.streaming import station_stream
 from tests.fixtures import HEADER, MESSAGE_SCHEMA, file_rows, lines_df, message_rows
 
@@ -110,15 +112,21 @@ def test_numbering_does_not_depend_on_split_size(spark, scratch):
     for name in ("a", "b"):
         with open(f"{path}/{name}data.txt", "w") as fh:
             fh.write("\n".join(HEADER + lines) + "\n")
-    from pluvio.sources.station_lines import number_lines, read_station_text_files
-
     results = []
     for size in ("4k", "128m"):
         spark.conf.set("spark.sql.files.maxPartitionBytes", size)
-        numbered = number_lines(read_station_text_files(spark, [f"{path}/adata.txt", f"{path}/bdata.txt"]))
-        results.append(sorted((r.file_path.rsplit("/", 1)[1], r.line_no, r.value) for r in numbered.collect()))
+        for number in (number_lines, number_long_files):
+            numbered = number(read_station_text_files(spark, [f"{path}/adata.txt", f"{path}/bdata.txt"]))
+            results.append(sorted((r.file_path.rsplit("/", 1)[1], r.line_no, r.value) for r in numbered.collect()))
     spark.conf.unset("spark.sql.files.maxPartitionBytes")
-    assert results[0] == results[1]
+    assert all(r == results[0] for r in results)
     first_a = [r for r in results[0] if r[0] == "adata.txt"]
     assert [r[1] for r in first_a] == list(range(1, len(HEADER) + 3001))
     assert first_a[len(HEADER)][2] == lines[0]
+
+
+def test_blocks_of_a_file_count_copies_of_a_line_once(spark):
+    rows = file_rows("a/xdata.txt", [str(i) for i in range(40)]) + file_rows("a/ydata.txt", ["only"])
+    lines = lines_df(spark, rows + rows[5:9])
+    got = number_long_files(lines, F.floor(F.col("byte_offset") / 10)).collect()
+    assert sorted((r.file_path, r.line_no, r.value) for r in got) == sorted([("a/xdata.txt", i + 1, str(i)) for i in range(40)] + [("a/ydata.txt", 1, "only")])

@@ -1,6 +1,7 @@
 """Station queries on a small invented delivery with known answers."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from pluvio.operators import ingest, station_queries as q
 from pluvio.sources.curated_table import CuratedTable
@@ -91,13 +92,17 @@ def test_min_rain_and_may_average(obs):
     assert ("cambridge", "1942") not in may and len(may) == 6
 
 
-def test_sql_forms_match_dataframe_forms(spark, obs):
-    station_jobs.register_observations(obs)
-    sql = station_jobs.sql_station_queries(spark)
-    assert rows(sql["rank_by_count"], "city", "count", "rank") == rows(q.station_rank_by_count(obs), "city", "count", "rank")
-    assert sql["year_extremes"].collect() == q.station_year_extremes(obs).collect()
-    assert rows(sql["rank_by_rain"], "city", "rank") == rows(q.station_rank_by_rain(obs), "city", "rank")
-    assert sql["month_avg_sorted"].collect() == q.month_avg_rain_sorted(obs).collect()
+def test_report_queries_match_dataframe_forms(obs):
+    sql = station_jobs.sql_report_queries(obs)
+    forms = {
+        "rank_by_count": q.station_rank_by_count(obs),
+        "year_extremes": q.station_year_extremes(obs),
+        "rank_by_rain": q.station_rank_by_rain(obs),
+        "latest_year_min_rain": q.station_latest_year_min_rain(obs),
+    }
+    assert sql.keys() == forms.keys()
+    for name, form in forms.items():
+        assert sorted(map(tuple, sql[name].collect())) == sorted(map(tuple, form.collect()))
 
 
 def test_report_first_lines(spark, obs, scratch):
@@ -143,6 +148,16 @@ def test_catalog_table_round_trip(spark, obs):
     assert spark.sql("SELECT city, count(*) AS n FROM stn_table_test GROUP BY city").count() == 4
 
 
+def test_catalog_table_replaces_the_stations_of_a_delivery_only(spark, obs):
+    nameless = obs.where("city = 'armagh'").withColumn("city", F.lit(""))
+    station_jobs.write_catalog_table(obs.unionByName(nameless), "stn_table_parts")
+    assert station_jobs.read_catalog_table(spark, "stn_table_parts").where("city = ''").count() == 3
+    revised = obs.where("city = 'armagh'").limit(1).withColumn("rain", F.lit(1.5).cast("float"))
+    got = station_jobs.replace_catalog_stations(revised.unionByName(nameless.limit(2)), "stn_table_parts")
+    want = obs.where("city <> 'armagh'").collect() + revised.collect() + nameless.limit(2).collect()
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want))
+
+
 def test_station_list_and_union(spark, obs):
     lines = lines_df(spark, station_file_rows())
     some = ingest.observations(lines, stations=["armagh", "cambridge"])
