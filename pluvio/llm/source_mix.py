@@ -107,16 +107,22 @@ def mix_sources(
     quotas = apportion(party, ["source", "source_blocks"], "shard_size", "source_blocks", "shard").select(
         F.col("source").alias("in_source"), F.col("shard").alias("in_shard"), "shard_size", "quota"
     )
+    # Blocks that a shard can't hold go to the next ones of its source with room.
+    held = F.greatest(F.lit(1), F.ceil(F.col("shard_size") / block_words)).cast("long")
+    own_source = Window.partitionBy("in_source")
+    room = F.col("held") * max_repeat - F.col("quota")
+    over = F.sum(F.greatest(F.lit(0), -room)).over(own_source)
+    room_before = F.coalesce(F.sum(F.greatest(F.lit(0), room)).over(own_source.orderBy("in_shard").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    quotas = quotas.withColumn("held", held).withColumn("more", F.when(room > 0, F.least(room, F.greatest(F.lit(0), over - room_before))).otherwise(room))
+    quotas = quotas.select("in_source", "in_shard", "held", (F.col("quota") + F.col("more")).alias("blocks"))
 
     match = F.col("source").eqNullSafe(F.col("in_source")) & (F.col("shard") == F.col("in_shard"))
     order = Window.partitionBy("source", "shard").orderBy(F.xxhash64("place"), "place", "size")
     before = F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
-    held = F.greatest(F.lit(1), F.ceil(F.col("shard_size") / block_words)).cast("long")
-    blocks = F.least("quota", held * max_repeat)
-    first_words = blocks % held * block_words
+    first_words = F.col("blocks") % F.col("held") * block_words
     return (
         dealt.join(quotas, match)
-        .withColumns({"rounds": F.floor(blocks / held), "part": F.greatest(F.lit(0), F.least(F.col("size"), first_words - before))})
+        .withColumns({"rounds": F.floor(F.col("blocks") / F.col("held")), "part": F.greatest(F.lit(0), F.least(F.col("size"), first_words - before))})
         .select("doc", "size", "source_size", "target", "rounds", "part", (F.col("rounds") * F.col("size") + F.col("part")).alias("taken"))
     )
 
@@ -124,14 +130,11 @@ def mix_sources(
 def mixed_documents(docs: DataFrame, **settings) -> DataFrame:
     """The mix itself, with the columns of ``docs``: a row for each time a text is taken.
 
-    A text that is taken in part keeps its first words, joined by single spaces;
-    rows that the mix doesn't take are left out, as are texts without words.
-    ``n_chars`` follows the text.
+    Texts stay whole: where a shard's last block ends within a text, the text is taken
+    if at least half of it lies before that end.  Rows that the mix doesn't take are
+    left out, as are texts without words.
     """
     mix = mix_sources(docs, word_count(F.col("text")), **settings)
-    words = F.filter(F.split("doc.text", r"[\x20\x09-\x0D]+"), lambda w: w != "")
-    cut = F.when(F.col("part") == F.col("size"), F.col("doc.text")).otherwise(F.array_join(F.slice(words, F.lit(1), F.col("part").cast("int")), " "))
-    texts = F.concat(F.array_repeat("doc.text", F.col("rounds").cast("int")), F.when(F.col("part") > 0, F.array(cut)).otherwise(F.array().cast("array<string>")))
-    taken = mix.where("taken > 0").select("doc", F.explode(texts).alias("piece"))
-    new = {"text": F.col("piece"), "n_chars": F.length("piece").cast("long")}
-    return taken.select(*(new.get(c, F.col("doc")[c]).alias(c) for c in docs.columns))
+    times = F.col("rounds") + F.when((F.col("part") > 0) & (2 * F.col("part") >= F.col("size")), 1).otherwise(0)
+    taken = mix.where(F.col("size") > 0).select("doc", F.explode(F.array_repeat(F.lit(True), times.cast("int"))))
+    return taken.select(*(F.col("doc")[c].alias(c) for c in docs.columns))

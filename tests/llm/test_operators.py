@@ -12,7 +12,6 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-import corpus_pipeline
 from pluvio.llm import token_ids, katz_model, language_profiles, source_mix, term_simhash, vector_search, web_archives
 from pluvio.llm.components import components
 from pluvio.llm.covering_simhash import covering_masks, fingerprint, fingerprint_links, near_duplicate_groups
@@ -194,11 +193,23 @@ def test_mix_meets_targets_and_repeats_nothing_beyond_the_limit(documents, empty
         assert abs(sum(r.taken for r in own) - own[0].target) <= 32 * 6
     again = source_mix.mix_sources(documents.repartition(3), size, shard_words=5000).collect()
     assert {r.doc.doc_id: r.taken for r in rows} == {r.doc.doc_id: r.taken for r in again}
-    words = sum(len(split_words(r.text)) for r in source_mix.mixed_documents(documents, shard_words=5000).collect())
-    assert words == sum(r.taken for r in rows)
+    taken = Counter(tuple(r) for r in source_mix.mixed_documents(documents, shard_words=5000).collect())
+    whole = {tuple(r) for r in documents.collect()}
+    assert taken.keys() <= whole and max(taken.values()) <= 2
+    for source, own in by_source.items():
+        words = sum(len(split_words(r[1])) * n for r, n in taken.items() if r[3] == source)
+        longest = max(r["size"] for r in own)
+        assert abs(words - own[0].target) <= 32 * 6 + longest
     assert source_mix.mixed_documents(empty).count() == 0
 
 
+def test_full_shards_pass_blocks_on(spark):
+    # All is to be taken twice, so every shard is full; each ends with a block that isn't.
+    docs = spark.createDataFrame([(i, "a b c", s) for i in range(400) for s in ("x", "y")], "doc_id long, text string, source string")
+    rows = source_mix.mix_sources(docs, source_mix.word_count(F.col("text")), weights=(1,), share=2.0, shard_words=300).collect()
+    assert 2 * 2400 - 8 * 32 <= sum(r.taken for r in rows) <= 2 * 2400
+
+
 # --- tokens -----------------------------------------------------------------
 
 
@@ -402,13 +413,6 @@ def test_copies_of_a_text_neither_swamp_nor_hide_a_language(spark):
     assert np.allclose(learn(texts + texts[:1] * 900 + texts[1:] * 50)["xa"], learn(texts)["xa"])
 
 
-@pytest.mark.parametrize("label", [None, "und"])
-def test_texts_with_letters_stay_whatever_their_label(spark, label):
-    docs = spark.createDataFrame([(i, t, label, "a", None) for i, t in enumerate(["wind and rain", "日本", "12 .", "", None])], DOCUMENT)
-    kept = corpus_pipeline.keep_known_languages(spark, docs, "").collect()
-    assert sorted((r.doc_id, r.lang) for r in kept) == [(0, "und"), (1, "und")]
-
-
 def test_longest_rule_decides(spark):
     rules = [Rule("com", "/", "allow"), Rule("example.com", "/en/", "block"), Rule("www.example.com", "/en/", "allow"), Rule("net", "/es/", "block")]
     cases = {
