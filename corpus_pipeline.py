@@ -29,19 +29,19 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of near-duplicate documents keep the one with the smallest doc_id.
+    """Keep one document of each group of near duplicates.
 
-    A doc_id that several rows share keeps one of them; rows without one go.
+    Rows are told apart by a number of their own, so missing or repeated doc_ids don't matter.
     """
-    groups = near_duplicate_groups(docs, shingle_words=3, radius=3)
-    kept = groups.where("doc_id = component_id").groupBy("doc_id").agg(F.count("*").alias("copies"))
-    survivors = docs.join(kept, "doc_id")
-    repeated = survivors.where("copies > 1").dropDuplicates(["doc_id"])
-    return survivors.where("copies = 1").unionByName(repeated).select(*docs.columns)
+    numbered = docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row"))
+    numbered = stored_table(numbered, "numbered_documents")
+    groups = near_duplicate_groups(numbered.select(F.col("row").alias("doc_id"), "doc.text"), shingle_words=3, radius=3)
+    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("row"))
+    return numbered.join(first, "row").select("doc.*")
 
 
 def mix_by_weight(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Take sources by weight, repeating documents up to twice; a text cut short keeps its start."""
+    """Take sources by weight, repeating whole documents up to twice."""
     return mixed_documents(docs, weights=(3, 1, 2), share=1.5, max_repeat=2)
 
 
