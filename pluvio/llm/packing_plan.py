@@ -5,6 +5,7 @@ for the fewest sequences whose configurations serve every item.  It is solved by
 multiplicative weights: lengths that are served too little gain weight, and a
 knapsack over the weights finds the configurations to add.  The fractional
 solution is rounded to whole sequences, and what is left is packed by best fit.
+More rounds follow while the plan is far from the bound that the lengths' sum sets.
 Everything here depends on the number of different lengths, not on the data.
 """
 
@@ -14,6 +15,10 @@ from collections import Counter
 
 import numpy as np
 
+# Rounds of the program, tried in turn until a plan is this near the least number of sequences.
+ROUNDS = (20, 60, 180)
+NEAR = 0.001
+
 Configuration = tuple[tuple[int, int], ...]  # (length, how often), ascending
 
 
@@ -36,7 +41,7 @@ def _configuration(first: int, take: np.ndarray, capacity: int) -> Configuration
     return tuple(sorted(items.items()))
 
 
-def fractional_plan(lengths: np.ndarray, counts: np.ndarray, capacity: int, rounds: int = 20, rate: float = 40.0) -> Counter:
+def fractional_plan(lengths: np.ndarray, counts: np.ndarray, capacity: int, rounds: int, rate: float = 40.0) -> Counter:
     """Configurations with fractional numbers of sequences that serve all lengths about evenly."""
     plan: Counter = Counter()
     weight = np.ones(len(lengths))
@@ -83,21 +88,16 @@ def _best_fit(left: Counter, capacity: int, plan: Counter) -> None:
             plan[tuple(sorted(items))] += many
 
 
-def packing_plan(histogram: dict[int, int], capacity: int) -> Counter:
-    """Configurations and how many sequences to fill with each; they hold exactly ``histogram``."""
-    left = Counter({n: k for n, k in histogram.items() if k})
-    if not left:
-        return Counter()
-    lengths = np.array(sorted(left))
-    fractional = fractional_plan(lengths, np.array([left[int(n)] for n in lengths], float), capacity)
-    plan: Counter = Counter()
+def _rounded(histogram: dict[int, int], fractional: Counter, capacity: int) -> Counter:
+    """Whole numbers of sequences near the ``fractional`` ones that hold exactly ``histogram``."""
+    left, plan = Counter(histogram), Counter()
     # Whole sequences first, then once more for the fractions. Configurations with
     # room to spare are left to the best fit, which may close the gap.
     full = (c for c in fractional if sum(n * a for n, a in c) == capacity)
     order = sorted(full, key=lambda c: (-max(c)[0], -fractional[c], c))
-    for rounded in (np.floor, np.ceil):
+    for whole in (np.floor, np.ceil):
         for c in order:
-            wanted = int(rounded(fractional[c])) - plan[c]
+            wanted = int(whole(fractional[c])) - plan[c]
             times = min([wanted, *(left[n] // a for n, a in c)])
             if times > 0:
                 plan[c] += times
@@ -105,3 +105,23 @@ def packing_plan(histogram: dict[int, int], capacity: int) -> Counter:
                     left[n] -= times * a
     _best_fit(+left, capacity, plan)
     return +plan
+
+
+def packing_plan(histogram: dict[int, int], capacity: int) -> Counter:
+    """Configurations and how many sequences to fill with each; they hold exactly ``histogram``.
+
+    Never more sequences than best fit alone needs.
+    """
+    counts = {n: k for n, k in sorted(histogram.items()) if k}
+    if not counts:
+        return Counter()
+    lengths, items = np.array(list(counts)), np.array(list(counts.values()), float)
+    least = float(lengths @ items) / capacity
+    plans = []
+    for rounds in ROUNDS:
+        plans.append(_rounded(counts, fractional_plan(lengths, items, capacity, rounds), capacity))
+        if min(p.total() for p in plans) <= (1 + NEAR) * least + 1:
+            break
+    alone: Counter = Counter()
+    _best_fit(Counter(counts), capacity, alone)
+    return min([*plans, +alone], key=Counter.total)

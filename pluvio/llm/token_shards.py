@@ -63,8 +63,8 @@ def write_token_shards(docs: DataFrame, tokenizer_path: str, end_id: int = 0) ->
             ids: list[bytes] = []
             held = 0
             for batch in batches:
-                for at in range(0, batch.num_rows, 1000):
-                    part = batch.slice(at, 1000)
+                for at in range(0, batch.num_rows, 250):
+                    part = batch.slice(at, 250)
                     for d, x in zip(part.column(0).to_pylist(), tokenizer(tokenizer_path).encode(part.column(1).to_pylist())):
                         doc_ids.append(d)
                         ids.append(x + end)

@@ -268,6 +268,25 @@ def test_plan_holds_the_histogram_and_wastes_little():
     assert packing_plan({}, 2048) == {}
 
 
+@pytest.mark.parametrize("shape", ["uniform", "long", "falling", "thirds"])
+def test_plan_is_never_worse_than_best_fit(shape):
+    rng = random.Random(8)
+    draw = {"uniform": lambda: rng.randint(1, 512), "long": lambda: rng.randint(200, 512), "falling": lambda: 1 + int(511 * rng.random() ** 2), "thirds": lambda: rng.randint(125, 225)}
+    histogram = Counter(draw[shape]() for _ in range(3000))
+    room = []  # best fit, one item after the other
+    for n in sorted(histogram.elements(), reverse=True):
+        fitting = [r for r in room if r >= n]
+        if fitting:
+            room.remove(min(fitting))
+        room.append(min(fitting, default=512) - n)
+    plan = packing_plan(histogram, 512)
+    held = Counter()
+    for items, times in plan.items():
+        for n, a in items:
+            held[n] += a * times
+    assert held == histogram and sum(plan.values()) <= len(room)
+
+
 def test_packed_sequences_have_no_gaps_and_give_back_the_ids(documents, empty):
     pieces = token_pieces(documents, tokenizer_file("word_bpe_49k.json"), 512).cache()
     rows = pack(pieces, 512).collect()
