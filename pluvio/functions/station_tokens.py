@@ -81,13 +81,14 @@ def cleaned_fields(raw: Column) -> list[Column]:
 
 
 def marker_flags(raw: Column) -> list[Column]:
-    """What the raw measure tokens say beside their values: missing rain, sun or any
-    measure, an estimate, a sensor's sunshine."""
+    """What the raw measure tokens say beside their values: missing rain, sun, temperature
+    or any measure, an estimate, a sensor's sunshine."""
     measures = [token(raw, i) for i in range(2, MIN_TOKENS)]
     rain, sun = measures[3:]
     return [
         is_missing(rain).alias("missing_rain"),
         is_missing(sun).alias("missing_sun"),
+        (is_missing(measures[0]) | is_missing(measures[1])).alias("missing_temp"),
         reduce(or_, map(is_missing, measures)).alias("missing_any"),
         reduce(or_, [t.contains("*") for t in measures]).alias("estimated"),
         sun.contains("#").alias("sensor_sun"),

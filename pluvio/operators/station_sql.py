@@ -305,3 +305,33 @@ SELECT topic, key, value, min(t) AS first_sent, max(t) AS last_sent, count(*) AS
        city, yyyy, mm, tmax, tmin, af, rain, sun
 FROM runs GROUP BY topic, key, value, run, city, yyyy, mm, tmax, tmin, af, rain, sun
 """
+
+# Least squares through the mean temperatures of complete years.
+STATION_WARMING_TREND = _WITH_TYPED + f"""
+, months AS (
+  SELECT c.city, c.year, (CAST(c.tmax AS DOUBLE) + CAST(c.tmin AS DOUBLE)) / 2 AS temp
+  FROM curated c JOIN obs o USING (file_path, line_no)
+  WHERE NOT {_MISSING.format(i=3)} AND NOT {_MISSING.format(i=4)}),
+years AS (SELECT city, year, avg(temp) AS temp FROM months GROUP BY city, year HAVING count(temp) = 12)
+SELECT city, count(*) AS years, min(year) AS first_year, max(year) AS last_year, avg(temp) AS mean_temp,
+       CASE WHEN count(*) > 1 THEN regr_slope(temp, year) * 10 END AS trend
+FROM years GROUP BY city
+"""
+
+REGION_MONTH_RAIN = _WITH_TYPED + f"""
+, known AS (
+  SELECT c.city, c.year, c.mm, CAST(c.rain AS DOUBLE) AS rain, CAST(floor(lat) AS INTEGER) AS lat, CAST(floor(lon) AS INTEGER) AS lon
+  FROM curated c JOIN obs o USING (file_path, line_no) JOIN station_roster ON station = c.city
+  WHERE c.rain IS NOT NULL AND NOT {_MISSING.format(i=6)}),
+compared AS (SELECT *, avg(rain) OVER (PARTITION BY city, mm) AS normal FROM known)
+SELECT lat, lon, year, mm, count(*) AS stations, avg(rain) AS mean_rain, 100 * sum(rain) / nullif(sum(normal), 0) AS percent_of_normal
+FROM compared GROUP BY lat, lon, year, mm
+"""
+
+STATION_FILES_COMPACT = _WITH_TYPED + """
+, header AS (
+  SELECT regexp_extract(file_path, '([^/]*)data\\.txt$', 1) AS city, max(file_path) AS file_path FROM numbered WHERE line_no = 7 GROUP BY 1)
+SELECT city, line_no, value FROM header JOIN numbered USING (file_path) WHERE line_no <= 7 AND city IN (SELECT city FROM curated)
+UNION ALL
+SELECT city, 7 + row_number() OVER (PARTITION BY city ORDER BY year, mm), value FROM curated JOIN numbered USING (file_path, line_no)
+"""

@@ -12,8 +12,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pluvio.operators import curation, deliveries, ingest, publish_audit, rainfall, sketches, station_queries as sq, words as W
+from pluvio.operators import climate, curation, deliveries, ingest, publish_audit, rainfall, sketches, station_queries as sq, words as W
 from pluvio.plans import station_jobs
+from pluvio.plans.compaction import compacted_lines, write_station_files
 from pluvio.plans.delivery_totals import DeliveryTotals
 from pluvio.plans.publishing import StoredLog, publish_in_order, published_files
 from pluvio.session import run_folder, stored_table
@@ -255,6 +256,21 @@ def station_rain_infill(spark: SparkSession, folder: str, radius: float = rainfa
     return rainfall.infill(rain, read_table(spark, folder, STATION_ROSTER), radius)
 
 
+def station_warming_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return climate.warming_trend(ingest.typed_observations(_lines(spark, folder), keep_position=True, flags=["missing_temp"]))
+
+
+def region_month_rain(spark: SparkSession, folder: str) -> DataFrame:
+    return climate.region_month_rain(_rain(spark, folder), read_table(spark, folder, STATION_ROSTER))
+
+
+def station_files_compact(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Write one text file per station to ``out_dir`` (default: a new folder) and return their lines."""
+    lines = stored_table(compacted_lines(_lines(spark, folder)), "compacted_lines")
+    write_station_files(lines, out_dir or run_folder(spark, "station_files_compact"))
+    return lines
+
+
 # --- station message streams ---------------------------------------------------
 
 

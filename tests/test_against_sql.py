@@ -43,6 +43,9 @@ CASES = [
     ("station_publish_resume", J.station_publish_resume, S.STATION_PUBLISH_RESUME),
     ("station_log_load", J.station_log_load, S.STATION_LOG_LOAD),
     ("stream_observations_once", J.stream_observations_once, S.STREAM_OBSERVATIONS_ONCE),
+    ("station_warming_trend", J.station_warming_trend, S.STATION_WARMING_TREND),
+    ("region_month_rain", J.region_month_rain, S.REGION_MONTH_RAIN),
+    ("station_files_compact", J.station_files_compact, S.STATION_FILES_COMPACT),
     ("word_count", J.word_count, WS.WORD_COUNT),
     ("socket_word_count_stream", J.socket_word_count_stream, WS.SOCKET_WORD_COUNT_STREAM),
     ("stream_tumbling_word_count", J.stream_tumbling_word_count, WS.STREAM_TUMBLING_WORD_COUNT),
