@@ -48,7 +48,7 @@ def score_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Log10 probability of every document by a Katz model of four fifths of them."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     held_out = F.coalesce(_fold("doc_id", 5) == 1, F.lit(False))
-    model = katz_model.train(docs.where(~held_out))
+    model = katz_model.train(docs.where(~held_out), order=3)
     scores = katz_model.score(docs, model)
     return scores.select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.train_tokens).cast("long").alias("train_tokens"), "base_score", "score"

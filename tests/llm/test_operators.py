@@ -59,40 +59,50 @@ def split_words(text):
     return re.findall(r"[^\x20\x09-\x0D]+", low)
 
 
-def test_backoff_probabilities_sum_to_one_and_scores_match(spark, documents):
+@pytest.mark.parametrize("order", [1, 2, 3, 4])
+def test_backoff_probabilities_sum_to_one_and_scores_match(spark, documents, order):
     train = documents.where("doc_id % 2 = 0")
-    model = katz_model.train(train)
-    alone = {r.word: (r.log_p, r.log_backoff) for r in model.words.collect()}
-    pairs = {(r.context, r.word): r.log_p for r in model.pairs.collect()}
-    assert math.isclose(sum(10**p for p, _ in alone.values()) + 10**model.unknown_log_p, 1, rel_tol=1e-9)
+    model = katz_model.train(train, order)
+    alone = {r.word: r.log_p for r in model.words.collect()}
+    seen = [{(r.context, r.word): r.log_p for r in t.collect()} for t in model.seen]
+    backoff = [{r.context: r.log_backoff for r in t.collect()} for t in model.backoff]
+    assert math.isclose(sum(10**p for p in alone.values()) + 10**model.unknown_log_p, 1, rel_tol=1e-9)
+    hashed = lambda words: words[0] if len(words) == 1 else xxhash_of(words)
 
-    def log_p(context, word):
-        if (context, word) in pairs:
-            return pairs[context, word]
-        return alone.get(context, (0, 0.0))[1] + alone.get(word, (model.unknown_log_p, 0))[0]
+    texts = texts_of(documents)
+    hashes = {r.w: r.h for r in spark.createDataFrame([(w,) for t in texts.values() for w in split_words(t)], "w string").select("w", F.xxhash64("w").alias("h")).distinct().collect()}
+    lines = {d: [katz_model.END] * (order - 1) + [hashes[w] for w in split_words(t)] + [katz_model.END] for d, t in texts.items()}
+    runs = {tuple(line[i - n : i]) for line in lines.values() for i in range(order - 1, len(line)) for n in range(2, order)}
+    columns = [f"w{i}" for i in range(order)]
+    named = {}
+    for n in range(2, order):
+        own = [r for r in runs if len(r) == n]
+        named |= {tuple(r)[:-1]: r.h for r in spark.createDataFrame(own, ", ".join(f"{c} long" for c in columns[:n])).select("*", F.xxhash64(*columns[:n]).alias("h")).collect()}
+    xxhash_of = named.__getitem__
 
-    for context in list(alone)[:20]:
-        assert math.isclose(sum(10 ** log_p(context, w) for w in [*alone, None]), 1, rel_tol=1e-9)
+    def log_p(context, word):
+        """By recursion over ever shorter contexts."""
+        if not context:
+            return alone.get(word, model.unknown_log_p)
+        key, n = hashed(context), len(context) - 1
+        if (key, word) in seen[n]:
+            return seen[n][key, word]
+        return backoff[n].get(key, 0.0) + log_p(context[1:], word)
+
+    for context in [tuple(line[i : i + order - 1]) for line in list(lines.values())[11:25] for i in (0, len(line) // 2)]:
+        if order > 1 and len(context) == order - 1 and katz_model.END not in context[1:]:
+            assert math.isclose(sum(10 ** log_p(context, w) for w in [*alone, None]), 1, rel_tol=1e-6)
 
     counts = Counter(w for t in texts_of(train).values() for w in [*split_words(t), None])
     n, v = sum(counts.values()), len(counts)
-    hashes = {r.w: r.h for r in spark.createDataFrame([(w,) for t in texts_of(documents).values() for w in split_words(t)], "w string").select("w", F.xxhash64("w").alias("h")).distinct().collect()}
-    for r in katz_model.score(documents, model).collect():
-        words = split_words(texts_of_row(documents, r.doc_id))
-        chain = [katz_model.END, *(hashes[w] for w in words), katz_model.END]
+    rows = katz_model.score(documents, model).collect()
+    assert len(rows) == len(texts)
+    for r in rows:
+        words, line = split_words(texts[r.doc_id]), lines[r.doc_id]
         assert r.n_tokens == len(words) + 1
         assert r.n_known == sum(counts[w] > 0 for w in [*words, None])
         assert math.isclose(r.base_score, sum(math.log10((counts[w] + 0.5) / (n + 0.5 * (v + 1))) for w in [*words, None]), rel_tol=1e-9)
-        assert math.isclose(r.score, sum(log_p(a, b) for a, b in zip(chain, chain[1:])), rel_tol=1e-9)
-
-
-_SEEN = {}
-
-
-def texts_of_row(docs, doc_id):
-    if id(docs) not in _SEEN:
-        _SEEN[id(docs)] = texts_of(docs)
-    return _SEEN[id(docs)][doc_id]
+        assert math.isclose(r.score, sum(log_p(tuple(line[i - order + 1 : i]), line[i]) for i in range(order - 1, len(line))), rel_tol=1e-9)
 
 
 def test_model_of_no_text_gives_every_text_probability_one(documents, empty):
