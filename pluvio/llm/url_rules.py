@@ -35,8 +35,8 @@ class Rule:
         return self.host + self.path
 
     def pattern(self) -> re.Pattern:
-        """Matches a URL's host, a line feed and its path."""
-        return re.compile(rf"(?:[^\n]*\.)?{re.escape(self.host)}\n{re.escape(self.path)}")
+        """Matches a URL's host and path, which a slash parts, as no host holds one."""
+        return re.compile(rf"(?:[^/]*\.)?{re.escape(self.host)}(?=/|\Z){re.escape(self.path)}")
 
     def tokens(self) -> list[str]:
         """Whole tokens of every URL that the rule fits.
@@ -59,7 +59,7 @@ class RuleIndex:
             self._by_token[token].append((r, r.pattern()))
 
     def find(self, host: str, path: str) -> Rule | None:
-        subject = f"{host}\n{path}"
+        subject = host + path
         tokens = {None, *_TOKEN.findall(host), *_TOKEN.findall(path)}
         fitting = [r for t in tokens for r, pattern in self._by_token.get(t, ()) if pattern.match(subject)]
         return max(fitting, key=lambda r: (len(r.text), len(r.host), r.text, r.verdict), default=None)

@@ -122,8 +122,9 @@ def top_k(candidates: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     """The k highest inner products of each query: query_id, rank, id and score.
 
     Both tables have ``id`` (integer) and ``vector`` (array of integers of equal
-    length).  A candidate with the query's id is left out; ties go to the smaller
-    id.  Blocks of queries meet blocks of candidates, each pair in its own task's
+    length), neither of them null, and each id once.  Scores are exact up to 2^53 on
+    either side of zero; beyond that they are rounded.  A candidate with the query's id
+    is left out; ties go to the smaller id.  Blocks of queries meet blocks of candidates, each pair in its own task's
     memory, and only k rows of each query leave a pair.
     """
     many, many_blocks = _blocks(candidates, CANDIDATE_BLOCK, "c")

@@ -20,7 +20,7 @@ from pluvio.llm.sequence_packing import pack, token_pieces
 from pluvio.llm.simple8b import BLOCK, decode, encode
 from pluvio.llm.token_ids import WordCachedTokenizer
 from pluvio.llm.token_shards import read_token_shards, write_token_shards
-from pluvio.llm.url_rules import Rule, judge_urls
+from pluvio.llm.url_rules import Rule, RuleIndex, judge_urls
 
 WORDS = "the of and rain wind sun cold warm north south east west hill sea cloud frost".split()
 # Made-up texts with nulls, blanks, odd white space, marks and letters of several scripts.
@@ -453,6 +453,8 @@ def test_longest_rule_decides(spark):
         "http://x.net/ES/": ("x.net", "/ES/", None, "allow"),
         "x.com/en/": ("", "", None, "allow"),
         "://?a": ("", "", None, "allow"),
+        "http://a\nb.com/x": ("a\nb.com", "/x", "com/", "allow"),
+        "http://x.community/es/": ("x.community", "/es/", None, "allow"),
         None: ("", "", None, "allow"),
     }
     pages = spark.createDataFrame([(i, u) for i, u in enumerate(cases)], "page_id long, url string")
@@ -461,6 +463,20 @@ def test_longest_rule_decides(spark):
     assert judge_urls(pages.limit(0), rules).count() == 0
 
 
+def test_rules_found_by_token_equal_a_scan_of_all_rules():
+    rng = random.Random(13)
+    label = lambda: rng.choice(["a", "b", "com", "net", "x-y", "é"])
+    hosts = [".".join(label() for _ in range(rng.randint(1, 3))) for _ in range(60)]
+    paths = ["/" + "/".join(label() for _ in range(rng.randint(0, 3))) for _ in range(60)]
+    rules = [Rule(rng.choice(hosts), rng.choice(paths), rng.choice(["allow", "block"])) for _ in range(80)]
+    index = RuleIndex(rules, {"com": 9, "a": 5, "b": 1})
+    for host in hosts:
+        for path in ["", *paths]:
+            fitting = [r for r in rules if f".{host}".endswith(f".{r.host}") and path.startswith(r.path)]
+            found = index.find(host, path)
+            assert (found and found.text) == max((r.text for r in fitting), key=len, default=None) or len(found.text) == max(len(r.text) for r in fitting)
+
+
 @pytest.mark.parametrize("n", [1, 5, 900])
 def test_tree_search_equals_all_products(n):
     rng = np.random.default_rng(n)
