@@ -50,7 +50,8 @@ class CuratedTable:
             return self.spark.createDataFrame([], self.schema)
         # Each folder is named itself, so its number doesn't become a column.
         rows = self.spark.read.schema(self.schema).parquet(*paths)
-        return latest_per_key(rows, self.order, self.key).select(*self.schema.names) if changes else rows
+        # A single folder has each key once already.
+        return latest_per_key(rows, self.order, self.key).select(*self.schema.names) if len(paths) > 1 else rows
 
     def merge(self, updates: DataFrame, merge_id: int | None = None) -> None:
         """Add ``updates``: new keys, and later rows of known ones.
