@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pluvio.llm.packing_plan import Configuration, packing_plan
-from pluvio.llm.token_ids import tokenizer
+from pluvio.llm.token_ids import TEXTS_TOGETHER, tokenizer
 
 # Items of one length that are numbered together in one task.
 RANKED_TOGETHER = 200_000
@@ -28,8 +28,8 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: in
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, 250):
-                part = batch.slice(at, 250)
+            for at in range(0, batch.num_rows, TEXTS_TOGETHER):
+                part = batch.slice(at, TEXTS_TOGETHER)
                 out: dict[str, list] = {"doc_id": [], "piece": [], "start": [], "length": [], "ids": []}
                 for doc_id, ids in zip(part.column(0).to_pylist(), tokenizer(tokenizer_path).encode(part.column(1).to_pylist())):
                     ids += end

@@ -16,8 +16,10 @@ from functools import lru_cache
 import numpy as np
 
 # Words that a cache takes before it is renewed. Two generations of two caches are
-# kept, about 200 bytes a word: 120 MB for a Python worker at most.
-CACHED_WORDS = 150_000
+# kept, about 200 bytes a word: 200 MB for a Python worker at most.
+CACHED_WORDS = 250_000
+# Texts to encode in one call; few of them stay in the processor's cache.
+TEXTS_TOGETHER = 60
 # Words encoded in one call; the library is slower on very long and very short texts.
 ENCODED_TOGETHER = 50
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from pluvio.llm.shared_files import new_file, open_file
 from pluvio.llm.simple8b import Coded, decode, encode
-from pluvio.llm.token_ids import tokenizer
+from pluvio.llm.token_ids import TEXTS_TOGETHER, tokenizer
 from pluvio.session import run_folder, stored_table
 
 MAGIC = 0x31_53_44_49_42_38_53  # "S8BIDS1"
@@ -63,8 +63,8 @@ def write_token_shards(docs: DataFrame, tokenizer_path: str, end_id: int = 0) ->
             ids: list[bytes] = []
             held = 0
             for batch in batches:
-                for at in range(0, batch.num_rows, 250):
-                    part = batch.slice(at, 250)
+                for at in range(0, batch.num_rows, TEXTS_TOGETHER):
+                    part = batch.slice(at, TEXTS_TOGETHER)
                     for d, x in zip(part.column(0).to_pylist(), tokenizer(tokenizer_path).encode(part.column(1).to_pylist())):
                         doc_ids.append(d)
                         ids.append(x + end)
