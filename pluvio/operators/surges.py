@@ -3,7 +3,8 @@
 A word's count in a sliding window changes only where a pane enters the window or
 leaves it.  So every pane adds its count at one window start and takes it away at a
 later one, and the running sum between is the window's count.  The window one
-length earlier has the same steps, one length later.
+length earlier has the same steps, one length later.  The sums run within spans of
+``SPAN`` lengths, so that no task has to hold all of a common word's time.
 """
 
 from __future__ import annotations
@@ -15,6 +16,9 @@ from pluvio.operators.words import SLIDING_LENGTH, SLIDING_SLIDE
 
 MIN_COUNT = 10
 FACTOR = 3
+SPAN = 64
+# A task sorts three steps for each of its panes.
+PANES_PER_TASK = 150_000
 
 
 def join_pieces(pieces: DataFrame, slide: int = SLIDING_SLIDE) -> DataFrame:
@@ -46,16 +50,21 @@ def surges(
         raise ValueError("length must be a multiple of slide")
     pane, count, none = F.col("pane"), F.col("count"), F.lit(0).cast("long")
 
+    span = SPAN * length
+    starts = F.array(*(bound - F.pmod(bound, F.lit(span)) for bound in (pane - length + slide, pane + length)))
+    placed = panes.select("word", "pane", "count", F.explode(F.array_distinct(starts)).alias("span"))
+    within = ["word", "span"]
+
     def step(start, now, before):
-        return F.struct(start.alias("first"), now.alias("now"), before.alias("before"))
+        return F.struct(F.greatest(start, "span").alias("first"), now.alias("now"), before.alias("before"))
 
     steps = F.array(step(pane - length + slide, count, none), step(pane + slide, -count, count), step(pane + length + slide, none, -count))
-    changes = panes.repartition("word").select("word", F.inline(steps)).groupBy("word", "first").agg(F.sum("now").alias("now"), F.sum("before").alias("before"))
-    order = Window.partitionBy("word").orderBy("first")
+    placed = placed.repartition(panes.count() // PANES_PER_TASK + 1, *within).select(*within, F.inline(steps)).where(F.col("first") < F.col("span") + span)
+    changes = placed.groupBy(*within, "first").agg(F.sum("now").alias("now"), F.sum("before").alias("before"))
+    order = Window.partitionBy(*within).orderBy("first")
     so_far = order.rowsBetween(Window.unboundedPreceding, 0)
-    spans = changes.select(
-        "word", "first", (F.lead("first").over(order) - slide).alias("last"), F.sum("now").over(so_far).alias("peak"), F.sum("before").over(so_far).alias("before")
-    )
+    following = F.coalesce(F.lead("first").over(order), F.col("span") + span)
+    spans = changes.select("word", "first", (following - slide).alias("last"), F.sum("now").over(so_far).alias("peak"), F.sum("before").over(so_far).alias("before"))
     found = spans.where((F.col("peak") >= min_count) & (F.col("peak") >= factor * F.col("before")))
     inside = found.select("word", F.greatest("first", F.lit(since)).alias("first"), F.least("last", F.lit(until)).alias("last"), "peak")
     return join_pieces(inside.where("first <= last"), slide)
