@@ -12,11 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pluvio.operators.words import SLIDING_LENGTH, SLIDING_SLIDE
+from pluvio.operators.words import SLIDING_LENGTH, SLIDING_SLIDE, SPAN
 
 MIN_COUNT = 10
 FACTOR = 3
-SPAN = 64
 # A task sorts three steps for each of its panes.
 PANES_PER_TASK = 150_000
 

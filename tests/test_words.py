@@ -78,6 +78,20 @@ def test_sliding_matches_brute_force(spark):
     assert got == dict(want)
 
 
+def test_sliding_windows_of_a_task_lie_close_together(spark):
+    times = [T0 + dt.timedelta(seconds=W.SPAN * 10 * i) for i in range(40)]
+    counts = W.sliding_word_count(lines(spark, [("x y z", t) for t in times]), 10, 2)
+    tasks = counts.groupBy(F.spark_partition_id()).agg(F.min("window_start").alias("low"), F.max("window_start").alias("high"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = sorted(tuple(r)[1:] for r in tasks.collect())
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(found) > 1
+    # Two tasks may share the ten seconds around one line.
+    assert all(a[1] - b[0] < dt.timedelta(seconds=10) for a, b in zip(found, found[1:]))
+
+
 def test_tumbling_windows(spark):
     df = lines(spark, [("a", T0 + dt.timedelta(seconds=59)), ("a", T0 + dt.timedelta(seconds=60))])
     got = sorted((r.window_start, r.window_end, r["count"]) for r in W.tumbling_word_count(df).collect())
