@@ -130,3 +130,16 @@ def test_blocks_of_a_file_count_copies_of_a_line_once(spark):
     lines = lines_df(spark, rows + rows[5:9])
     got = number_long_files(lines, F.floor(F.col("byte_offset") / 10)).collect()
     assert sorted((r.file_path, r.line_no, r.value) for r in got) == sorted([("a/xdata.txt", i + 1, str(i)) for i in range(40)] + [("a/ydata.txt", 1, "only")])
+
+
+def test_file_lines_are_split_once(spark):
+    lines = lines_df(spark, file_rows("a/xdata.txt", ["1950 5 1 1 0 2.0 3.0"]))
+    for rows in (ingest.typed_observations(lines), ingest.split_parsed(ingest.parse_station_lines(lines))):
+        assert rows._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
+
+
+def test_many_lines_are_numbered_by_more_tasks(spark):
+    rows = [(f"file{i % 20}", i) for i in range(100)]
+    numbered = number_lines(spark.createDataFrame(rows, "file_path string, byte_offset long"), lines_per_task=5)
+    assert numbered.rdd.getNumPartitions() == 21
+    assert sorted(tuple(r) for r in numbered.collect()) == sorted((f, i, i // 20 + 1) for f, i in rows)
