@@ -245,6 +245,15 @@ def test_cached_words_give_the_library_s_ids(name, monkeypatch):
         assert [np.frombuffer(x, "<u4").tolist() for x in cached.encode(texts)] == library_ids(name, texts)
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_words_of_latin_letters_need_no_splitting(name, monkeypatch):
+    letters = "".join(c for c in map(chr, range(256)) if c.isalpha())
+    texts = [f"Straße, ÉTÉ! wetter {letters} Rain\nRain. rain; Été? it:", *letters, *(f"a {c}." for c in letters)]
+    cached = WordCachedTokenizer(tokenizer_file(name))
+    monkeypatch.setattr(cached, "_ids", None)
+    assert [np.frombuffer(x, "<u4").tolist() for x in cached.encode(texts)] == library_ids(name, texts)
+
+
 @pytest.mark.parametrize("n", [0, 1, BLOCK - 1, BLOCK, BLOCK + 1, 5000])
 @pytest.mark.parametrize("high", [1, 2, 50_000, 2**20, 2**63])
 def test_word_aligned_coding_round_trip(n, high):
