@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from pluvio.functions import station_tokens as st
 from pluvio.operators import ingest
 from pluvio.plans import station_jobs
 from pluvio.sources.station_lines import number_lines, number_long_files, read_station_text_files
@@ -73,6 +74,19 @@ def test_typed_reads_trimmed_numbers(spark):
     assert tuple(got[2])[3:] == (7.0, -0.5, None, 0.5, 3.0)
 
 
+def test_numbers_and_markers_are_read_without_rewriting_by_pattern(spark):
+    cases = [
+        ("1e5", None, None), ("1f", None, None), ("0x1p3", None, None), ("NaN", None, None), ("inf", None, None), ("", None, None),
+        ("\t7\r", 7.0, 7), ("7\x7f", None, None), ("+.5", 0.5, None), ("5.", 5.0, None), ("2147483648", 2.0**31, None), ("6*", 6.0, 6),
+    ]
+    token = F.col("token")
+    read = spark.createDataFrame([(c[0],) for c in cases], "token string").select("token", st.clean_token(token).alias("clean"))
+    read = read.select("token", st.to_float(F.col("clean")), st.to_int(F.col("clean")))
+    assert {tuple(r) for r in read.collect()} == set(cases)
+    # Rewriting every token by a pattern takes longer than all else that is done to a line.
+    assert "regexp_" not in read._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_messages_and_files_read_the_same_numbers(spark):
     body = ["1950 5 1 1 0 5. 3.0", "1950 6 1 1 0 .5 3.0", "1950 7 1 1 0 . 3.0"]
     records = message_rows("stn.t", HEADER + body, dt.datetime(2024, 1, 1), per_second=99)
